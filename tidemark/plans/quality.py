@@ -9,6 +9,7 @@ from tidemark.operators import constraints as C
 from tidemark.operators.latest import latest_rows
 from tidemark.plans.common import decoded, table_path
 from tidemark.sources.dimension_files import bank_load, load_currencies
+from tidemark.session import shared_dir
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS, USERS, TableSpec
 
 
@@ -22,8 +23,13 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "dimension_files"))
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {s.name: current_with_money_source(spark, tables_dir, s) for s in (USERS, BANK_ACCOUNTS, TRANSACTIONS)}
+def _tables(spark: SparkSession, tables_dir: str, materialise: bool = False) -> dict[str, DataFrame]:
+    """The current tables; materialised once (checkpointed to the shared folder) when many checks read them."""
+    tables = {s.name: current_with_money_source(spark, tables_dir, s) for s in (USERS, BANK_ACCOUNTS, TRANSACTIONS)}
+    if materialise:
+        shared_dir(spark)
+        tables = {k: v.checkpoint(eager=True) for k, v in tables.items()}
+    return tables
 
 
 def _specs():
@@ -112,7 +118,7 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per check and table in one run; a failing check is skipped, the rest still report."""
-    t = _tables(spark, tables_dir)
+    t = _tables(spark, tables_dir, materialise=True)
     files = _files(spark, tables_dir)
     tx = t["transactions"]
     checks = {

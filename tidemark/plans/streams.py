@@ -73,7 +73,7 @@ def start_table_replication(spark: SparkSession, table: str, landing: str, wareh
 
 
 def _ingest(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
-    warehouse, checkpoints = replicate_tables(spark, tables_dir, (spec,))
+    warehouse, checkpoints = replicate_tables(spark, tables_dir, (spec,), max_files_per_trigger=None)
     return replicated_table(spark, spec, warehouse, checkpoints[spec.name])
 
 
@@ -167,7 +167,7 @@ def backfill_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) ->
     p = parse_changes(messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for spec in ALL_SPECS:
-            write_versions(decode_rows(p, spec), spec, table_dir(warehouse, spec), 0, files_per_month=None)
+            write_versions(decode_rows(p, spec), spec, table_dir(warehouse, spec), 0, bulk=True)
             rejected(p.where(F.col("topic") == spec.topic)).withColumn("batch_id", F.lit(0).cast("long")).write.mode("overwrite").partitionBy("batch_id").parquet(rejects_dir(warehouse, spec))
         per_position = p.groupBy("topic", "outcome", "partition", "offset").agg(F.count(F.lit(1)).alias("_copies"))
         report = per_position.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("messages"), F.sum("_copies").cast("long").alias("copies"))
@@ -189,7 +189,7 @@ def monthly_partitioned_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.plans.replication import decode_bank_accounts
 
     rows = decode_bank_accounts(spark, tables_dir).withColumn("money_raw", F.lit(None).cast("string"))
-    write_versions(rows, BANK_ACCOUNTS, f"{work}/bank_accounts", 0, files_per_month=spark.sparkContext.defaultParallelism)
+    write_versions(rows, BANK_ACCOUNTS, f"{work}/bank_accounts", 0, bulk=True)
     stored = read_versions(spark, BANK_ACCOUNTS, f"{work}/bank_accounts")
     return stored.select(*BANK_ACCOUNTS.column_names, "month", "partition", "offset")
 

@@ -32,20 +32,21 @@ def version_schema(spec: TableSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def write_versions(versions: DataFrame, spec: TableSpec, table_dir: str, batch_id: int, files_per_month: int | None = None) -> None:
+def write_versions(versions: DataFrame, spec: TableSpec, table_dir: str, batch_id: int, bulk: bool = False) -> None:
     """Append one batch of decoded versions, sorted by (replace key, offset) inside each month.
 
-    Range partitioning on (month, key) gives files that cover contiguous key ranges, so their
-    min/max statistics let time filters skip row groups. A replay of the same ``batch_id``
-    overwrites only that batch's folders.
+    A bulk load is range-partitioned on (month, key, offset) over the session's shuffle
+    partitions (which adaptive execution may coalesce), so a large month is spread over many
+    tasks and each file covers a contiguous key range whose min/max statistics let time
+    filters skip row groups. A micro-batch writes one file per month instead. A replay of the
+    same ``batch_id`` overwrites only that batch's folders.
     """
     spark = versions.sparkSession
     prepare_writes(spark)
     cols = [f.name for f in version_schema(spec).fields if f.name != "batch_id"]
     order = ["month", *spec.replace_key, "offset"]
     df = versions.select(*cols).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    if files_per_month:
-        df = df.repartitionByRange(files_per_month, *order)
+    df = df.repartitionByRange(*order) if bulk else df.repartition("month")
     (
         df.sortWithinPartitions(*order)
         .write.mode("overwrite")

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.envelope import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
+# Landed files keep the topic in their folder name, not in the rows.
+_FILE_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
 
 
 def read_messages(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
@@ -23,14 +26,14 @@ def read_messages(spark: SparkSession, path: str, topics: list[str] | None = Non
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that lands in fewer partitions than the cluster has cores.
+    """Spread a scan of fewer files than the cluster has cores.
 
     A dump written as one large row group is read by a single task; parsing JSON is the costly
     step, so a round-robin shuffle of the raw rows pays for itself. Scans of many files are
-    already parallel and pass through untouched.
+    already parallel and pass through untouched (the file list is metadata, no job runs).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
@@ -38,21 +41,25 @@ def spread(df: DataFrame) -> DataFrame:
 def read_message_stream(
     spark: SparkSession,
     folder: str,
-    topics: list[str] | None = None,
+    topics: list[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A folder of landed topic files as a stream, oldest files first.
+    """Landed topic files (see ``land_messages``) as a stream, one sub-folder per topic.
 
-    Each landed file holds at most a fixed number of messages (see ``land_messages``), so
-    ``max_files_per_trigger`` bounds the messages per micro-batch.
+    Each landed file holds at most a fixed number of messages, so ``max_files_per_trigger``
+    bounds the messages per micro-batch. Only the listed topics' folders are watched.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    df = reader.parquet(folder)
-    if topics:
-        df = df.where(F.col("topic").isin(*topics))
-    return df
+    streams = []
+    for topic in topics:
+        reader = spark.readStream.schema(_FILE_SCHEMA).option("latestFirst", "false")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+        df = reader.parquet(f"{folder.rstrip('/')}/topic={topic}")
+        streams.append(df.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp"))
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
 
 
 def kafka_stream_options(
@@ -85,18 +92,19 @@ def read_kafka_stream(spark: SparkSession, **options: str) -> DataFrame:
     return reader.load().select(*MESSAGE_COLUMNS)
 
 
-def land_messages(messages: DataFrame, folder: str, max_records_per_file: int = 10_000) -> None:
-    """Archive messages to a landing folder as Parquet files of bounded size, in topic order.
+def land_messages(messages: DataFrame, folder: str, max_records_per_file: int = 10_000, append: bool = False) -> None:
+    """Archive messages to a landing folder, one sub-folder per topic, in files of bounded size.
 
     Files are range-partitioned on (topic, partition, offset), so each holds a contiguous
-    stretch of one topic partition and a stream over the folder replays them in order.
+    stretch of one topic partition and a stream over a topic's folder replays them in order.
     """
-    parts = max(1, messages.rdd.getNumPartitions())
+    parts = max(1, messages.sparkSession.sparkContext.defaultParallelism)
     (
         messages.repartitionByRange(parts, "topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
-        .write.mode("errorifexists")
+        .write.mode("append" if append else "errorifexists")
         .option("maxRecordsPerFile", str(int(max_records_per_file)))
+        .partitionBy("topic")
         .parquet(folder)
     )
 

@@ -50,14 +50,14 @@ def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse:
     prepare_writes(spark)
     parsed = parse_changes(messages.where(F.col("topic") == spec.topic)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if parsed.isEmpty():
-            return None
         stats = parsed.agg(
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.col("outcome") == "accepted", 1)).alias("rows_written"),
             F.count(F.when(F.col("raw").isNotNull(), 1)).alias("rejected"),
             F.max("offset").alias("max_offset"),
         ).first()
+        if not stats["messages"]:
+            return None  # an empty batch writes nothing
         report = {"batch_id": int(batch_id), **stats.asDict()}
         if report["rows_written"]:
             rows = decode_rows(parsed, spec)
