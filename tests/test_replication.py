@@ -121,3 +121,60 @@ def test_csv_loads(spark, folder):
     cur = [f for f in files if f["path"].startswith("landing/currencies/")][0]
     expected = Counter((i, fields[1] or None, fields[2] or None, fields[0] or None) for i, fields in enumerate(brute.csv_rows(cur["content"]), 1))
     assert spark_rows(analytics.csv_load_currencies(spark, folder)) == expected
+
+
+def _valid_objects(folder):
+    for r in brute.messages_distinct(folder):
+        if r["value"] is None:
+            continue
+        try:
+            obj = json.loads(r["value"].decode("utf-8"), parse_float=Decimal)
+        except (UnicodeDecodeError, ValueError):
+            yield r, None
+            continue
+        yield r, obj if isinstance(obj, dict) else None
+
+
+def _path(obj, *keys):
+    for k in keys:
+        if not isinstance(obj, dict) or k not in obj:
+            return None
+        obj = obj[k]
+    return obj
+
+
+def test_json_path_and_routing(spark, folder):
+    expected, routed = Counter(), Counter()
+    for r, obj in _valid_objects(folder):
+        v = _path(obj, "payload", "after", "status") if obj is not None else None
+        text = v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"))
+        expected[(r["topic"], r["partition"], r["offset"], text)] += 1
+        schema, table = _path(obj, "payload", "source", "schema"), _path(obj, "payload", "source", "table")
+        if isinstance(schema, str) and isinstance(table, str) and f"{schema}.{table}" in ("main.transactions", "main.users"):
+            routed[(f"postgres.{schema}.{table}", r["topic"], r["partition"], r["offset"])] += 1
+    assert spark_rows(analytics.json_path_string(spark, folder), ["topic", "partition", "offset", "value_text"]) == expected
+    assert spark_rows(replication.topic_routing(spark, folder), ["routed_topic", "topic", "partition", "offset"]) == routed
+
+
+def test_instant_and_money_texts(spark, folder):
+    instants, money = set(), set()
+    for r, obj in _valid_objects(folder):
+        if obj is None:
+            continue
+        for c in ("update_dt", "registration_dt", "transaction_dt"):
+            v = _path(obj, "payload", "after", c)
+            if isinstance(v, str):
+                instants.add(v)
+        field = {"postgres.main.transactions": "amount", "postgres.main.bank_accounts": "balance"}.get(r["topic"])
+        v = _path(obj, "payload", "after", field) if field else None
+        if isinstance(v, (int, Decimal)) and not isinstance(v, bool):
+            money.add(v)
+    got = {r.raw: r.parsed for r in analytics.parse_timestamp_lenient(spark, folder).collect()}
+    assert set(got) == instants
+    for text, parsed in got.items():
+        want = brute.parse_instant(text)
+        assert norm(parsed) == (want.replace(tzinfo=None) if want else None), text
+    got = {Decimal(r.raw): r.amount for r in analytics.money_to_decimal(spark, folder).collect()}
+    assert set(got) == money
+    for value, amount in got.items():
+        assert amount == brute.to_money(value)

@@ -14,3 +14,12 @@ def json_path_string(json_text: Column, *path: str) -> Column:
     """
     quoted = "".join("['" + p.replace("'", "\\'") + "']" for p in path)
     return F.get_json_object(json_text, "$" + quoted)
+
+
+def path_in_valid_json(json_text: Column, *path: str) -> Column:
+    """``json_path_string`` for text that parses as a whole JSON object; null for broken text.
+
+    The path reader streams tokens and could return a value found before a truncation, so the
+    whole document is validated first.
+    """
+    return F.when(F.json_object_keys(json_text).isNotNull(), json_path_string(json_text, *path))

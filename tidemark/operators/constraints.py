@@ -70,16 +70,17 @@ def check_foreign_key(child: DataFrame, child_table: str, column: str, parent: D
     return orphans.select(F.lit(f"{child_table}.{column}").alias("fk_name"), F.col("id").alias("child_id"), F.col(column).alias("missing_value")).distinct()
 
 
-def run_checks(checks: dict[str, Callable[[], DataFrame]], group_column: str = "table_name") -> tuple[DataFrame | None, dict[str, str]]:
-    """Union the per-table violation counts of named checks; a check that fails to plan is reported, not raised."""
-    counts, errors = None, {}
+def write_violations(checks: dict[str, Callable[[], DataFrame]], out_dir: str) -> tuple[list[str], dict[str, str]]:
+    """Write each named check's violating rows (tagged with the check name) to ``out_dir``/<name>.
+
+    Returns the names written and the errors of checks that failed; a failure does not stop
+    the remaining checks.
+    """
+    written, errors = [], {}
     for name, build in checks.items():
         try:
-            found = build()
-            c = found.groupBy(F.col(group_column).alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-            c = c.select(F.lit(name).alias("check_name"), "table_name", "violations")
-        except Exception as exc:  # a broken check must not stop the others
+            build().withColumn("check_name", F.lit(name)).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            written.append(name)
+        except Exception as exc:  # one broken check must not stop the others
             errors[name] = f"{type(exc).__name__}: {exc}"
-            continue
-        counts = c if counts is None else counts.unionByName(c)
-    return counts, errors
+    return written, errors

@@ -142,6 +142,7 @@ def _instant_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.functions.json_paths import json_path_string
 
     v = messages(spark, tables_dir).where(F.col("value").isNotNull()).select(F.col("value").cast("string").alias("t"))
+    v = v.where(F.json_object_keys(F.col("t")).isNotNull())
     texts = v.select(F.explode(F.array(*[json_path_string(F.col("t"), "payload", "after", c) for c in ("update_dt", "registration_dt", "transaction_dt")])).alias("raw"))
     return texts.where(F.col("raw").isNotNull()).distinct()
 
@@ -161,6 +162,7 @@ def money_to_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.functions.json_paths import json_path_string
 
     m = messages(spark, tables_dir, [TRANSACTIONS.topic, BANK_ACCOUNTS.topic]).where(F.col("value").isNotNull())
+    m = m.where(F.json_object_keys(F.col("value").cast("string")).isNotNull())
     t = F.col("value").cast("string")
     raw = F.when(F.col("topic") == TRANSACTIONS.topic, json_path_string(t, "payload", "after", "amount")).otherwise(json_path_string(t, "payload", "after", "balance"))
     texts = m.select(raw.alias("raw")).where(F.col("raw").isNotNull()).distinct()

@@ -9,7 +9,7 @@ from tidemark.operators import constraints as C
 from tidemark.operators.latest import latest_rows
 from tidemark.plans.common import decoded, table_path
 from tidemark.sources.dimension_files import bank_load, load_currencies
-from tidemark.session import shared_dir
+from tidemark.session import scratch_dir, shared_dir
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS, USERS, TableSpec
 
 
@@ -116,8 +116,13 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _foreign(_tables(spark, tables_dir), _files(spark, tables_dir))
 
 
-def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations per check and table in one run; a failing check is skipped, the rest still report."""
+def validate_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One validation run: every check's violating rows are written under ``out_dir``/<check>,
+    then counted per check and table. A check that fails is recorded and the others still run.
+
+    The current tables are checkpointed once, so the checks share one decode of the dump.
+    """
+    out_dir = out_dir or scratch_dir(spark, "validation")
     t = _tables(spark, tables_dir, materialise=True)
     files = _files(spark, tables_dir)
     tx = t["transactions"]
@@ -129,5 +134,12 @@ def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         "check_unique_keys": lambda: _unique(t, files),
         "check_foreign_keys": lambda: _foreign(t, files).withColumn("table_name", F.split(F.col("fk_name"), r"\.").getItem(0)),
     }
-    counts, _errors = C.run_checks(checks)
+    written, failures = C.write_violations(checks, out_dir)
+    counts = None
+    for name in written:
+        found = spark.read.parquet(f"{out_dir}/{name}")
+        c = found.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "table_name", "violations")
+        counts = c if counts is None else counts.unionByName(c)
+    if failures:
+        spark.createDataFrame(sorted(failures.items()), "check_name string, error string").write.mode("overwrite").parquet(f"{out_dir}/_failed_checks")
     return counts

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_paths import json_path_string
+from tidemark.functions.json_paths import path_in_valid_json
 from tidemark.operators.envelope import deletes, distinct_messages, rejected
 from tidemark.operators.latest import latest_rows, latest_rows_after_deletes
 from tidemark.plans.common import decoded, instant_literal, messages, parsed
@@ -106,7 +106,7 @@ def quarantine_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFr
 def json_path_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text at payload.after.status of every message with a value."""
     m = messages(spark, tables_dir).where(F.col("value").isNotNull())
-    out = m.select("topic", "partition", "offset", json_path_string(F.col("value").cast("string"), "payload", "after", "status").alias("value_text"))
+    out = m.select("topic", "partition", "offset", path_in_valid_json(F.col("value").cast("string"), "payload", "after", "status").alias("value_text"))
     return distinct_messages(out)
 
 
