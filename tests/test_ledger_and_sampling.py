@@ -190,3 +190,15 @@ def test_apply_column_defaults_keeps_repeats_distinct(spark, folder):
     assert len(rows) == pq.read_table(f"{folder}/transfer_requests.parquet").num_rows
     assert len({r.id for r in rows}) == len(rows)
     assert all(r.status == "SUCCESSFUL" and r.transaction_dt == NOW for r in rows)
+
+
+def test_large_sample_path_matches_top_n(spark):
+    df = spark.range(0, 3000, 1, 6).select(F.col("id").cast("string").alias("id"))
+    small = {r.id for r in sampling.sample_n(df, 2500, 3, ["id"]).collect()}
+    saved = sampling.TOP_N_LIMIT
+    sampling.TOP_N_LIMIT = 10
+    try:
+        large = {r.id for r in sampling.sample_n(df, 2500, 3, ["id"]).collect()}
+    finally:
+        sampling.TOP_N_LIMIT = saved
+    assert small == large and len(small) == 2500

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.accounts import (
@@ -36,22 +36,17 @@ def register_users(signups: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def copy_number(df: DataFrame, columns: list[str]) -> Column:
-    """1, 2, ... among rows equal in ``columns``: tells exact repeats apart for per-row ids."""
-    w = Window.partitionBy(*columns).orderBy(*columns)
-    return F.row_number().over(w)
-
-
 def apply_transaction_defaults(rows: DataFrame, now: Column, seed: int, status: str = "SUCCESSFUL") -> DataFrame:
     """Fill the columns a new transaction omits: a version 7 id per row, the given status, transaction_dt = now.
 
-    Columns present in the input keep their values, nulls included.
+    Columns present in the input keep their values, nulls included. Exact repeats are separate
+    rows and get separate ids: the random part mixes in the row's position in the scan, which
+    needs no grouping (a group of copies may be huge) and is stable when a task is retried.
     """
     present = rows.columns
-    cols = ["request_id", "originator", "beneficiary", "amount"]
-    df = rows.withColumn("_copy", copy_number(rows, [c for c in cols if c in present]))
+    df = rows.withColumn("_row", F.monotonically_increasing_id())
     if "id" not in present:
-        df = df.withColumn("id", uuid_v7(now, seed, F.col("request_id"), F.col("_copy")))
+        df = df.withColumn("id", uuid_v7(now, seed, F.col("request_id"), F.col("_row")))
     if "status" not in present:
         df = df.withColumn("status", F.lit(status))
     if "transaction_dt" not in present:

@@ -47,14 +47,22 @@ def random_order_key(seed: int, purpose: str, *key: Column) -> Column:
     return seeded_bits(seed, purpose, *key)
 
 
+TOP_N_LIMIT = 100_000
+
+
 def sample_n(df: DataFrame, n: int, seed: int, key: Sequence[str], purpose: str = "sample") -> DataFrame:
     """Exactly min(n, rows) rows without replacement; each row equally likely.
 
-    The n smallest hash values win, ties broken by the key. Spark runs this as a top-n per task
-    followed by one merge of at most n rows per task.
+    The n smallest hash values win, ties broken by the key. A small n runs as a top-n per task
+    and one merge; a large n numbers the rows in hash order across partitions and keeps the
+    first n, so no task ever holds the whole sample.
     """
     h = random_order_key(seed, purpose, *[F.col(k) for k in key])
-    return df.withColumn("_h", h).orderBy("_h", *key).limit(int(n)).drop("_h")
+    hashed = df.withColumn("_h", h)
+    if n <= TOP_N_LIMIT:
+        return hashed.orderBy("_h", *key).limit(int(n)).drop("_h")
+    numbered = dense_index(hashed, ["_h", *key], name="_pos")
+    return numbered.where(F.col("_pos") <= int(n)).drop("_h", "_pos")
 
 
 def shuffle_with_position(df: DataFrame, seed: int, key: Sequence[str], purpose: str = "shuffle") -> DataFrame:

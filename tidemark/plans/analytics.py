@@ -225,13 +225,14 @@ def user_account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose replicated balance differs from earliest balance + successful credits - debits."""
     versions = decoded(spark, tables_dir, BANK_ACCOUNTS).where(F.col("id").isNotNull())
-    first = versions.groupBy("id").agg(F.min_by(F.col("balance"), F.struct("offset", "partition")).alias("opening"))
-    actual = current_table(spark, tables_dir, BANK_ACCOUNTS, ["id"]).where(F.col("id").isNotNull()).select("id", F.col("balance").alias("actual"))
+    # Opening (lowest offset) and current (highest offset) balance per id in one aggregation.
+    order = F.struct("offset", "partition")
+    ends = versions.groupBy("id").agg(F.min_by(F.col("balance"), order).alias("opening"), F.max_by(F.col("balance"), order).alias("actual"))
     legs = reports.transfer_legs(reports.successful(_transactions(spark, tables_dir)))
     net = legs.where(F.col("account_id").isNotNull()).groupBy(F.col("account_id").alias("id")).agg(
         (F.coalesce(F.sum("received"), F.lit(0)) - F.coalesce(F.sum("sent"), F.lit(0))).alias("net")
     )
-    j = first.join(actual, "id", "full_outer").join(net, "id", "left")
+    j = ends.join(net, "id", "left")
     expected = (F.col("opening") + F.coalesce(F.col("net"), F.lit(0))).cast(MONEY)
     out = j.select("id", expected.alias("expected"), F.col("actual").cast(MONEY).alias("actual"))
     out = out.withColumn("difference", (F.col("actual") - F.col("expected")).cast(MONEY))
