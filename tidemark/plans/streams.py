@@ -106,7 +106,7 @@ def stream_replicate_all_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_catch_up_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process everything available now for the three tables, then stop; rows and last offset per table."""
-    warehouse, checkpoints = replicate_tables(spark, tables_dir, max_files_per_trigger=None)
+    warehouse, checkpoints = replicate_tables(spark, tables_dir, max_files_per_trigger=1)
     summary = []
     for spec in ALL_SPECS:
         rows = replicated_table(spark, spec, warehouse, checkpoints[spec.name]).count()
