@@ -236,3 +236,57 @@ def test_components_and_pagerank(spark, folder):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v, i in idx.items():
         assert abs(got[v] - r[i]) < 1e-9 * max(1.0, r[i] * n)
+
+
+def test_account_version_history(spark, folder):
+    events = []
+    for r in brute.messages_distinct(folder):
+        if r["topic"] != brute.TOPICS["bank_accounts"]:
+            continue
+        outcome, obj = brute.classify(r["value"])
+        if outcome == "accepted":
+            a = obj["payload"]["after"]
+            events.append((a.get("id"), r["offset"], r["partition"], True, brute.to_money(a.get("balance"))))
+        elif outcome == "deleted":
+            before = obj["payload"].get("before")
+            i = before.get("id") if isinstance(before, dict) else None
+            events.append((i if i is not None else json.loads(r["key"])["id"], r["offset"], r["partition"], False, None))
+    by_id = defaultdict(list)
+    for e in events:
+        by_id[e[0]].append(e)
+    expected = Counter()
+    for i, evs in by_id.items():
+        evs.sort(key=lambda e: (e[1], e[2]))
+        version = 0
+        for j, e in enumerate(evs):
+            if not e[3]:
+                continue
+            version += 1
+            nxt = evs[j + 1] if j + 1 < len(evs) else None
+            expected[(i, version, e[4], e[1], nxt[1] if nxt else None, (not nxt[3]) if nxt else False)] += 1
+    got = spark_rows(analytics.account_version_history(spark, folder), ["id", "version", "balance", "valid_from_offset", "valid_to_offset", "is_deleted_after"])
+    assert got == expected
+
+
+def test_version_history_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.history import version_history
+
+    # one key holds most rows; every fifth row is a delete marker
+    rows = spark.range(0, 5000, 1, 8).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("k"),
+        F.col("id").alias("offset"),
+        (F.col("id") % 5 != 0).alias("img"),
+    )
+    got = {(r.k, r.offset): (r.version, r.next_offset, r.next_img) for r in version_history(rows, "k", ["offset"], "img", segments=6).collect()}
+    per = defaultdict(list)
+    for i in range(5000):
+        k = "hot" if i % 10 < 8 else f"k{i % 7}"
+        per[k].append((i, i % 5 != 0))
+    for k, evs in per.items():
+        v = 0
+        for j, (off, img) in enumerate(evs):
+            v += img
+            nxt = evs[j + 1] if j + 1 < len(evs) else (None, None)
+            assert got[(k, off)] == (v, nxt[0], nxt[1])

@@ -9,6 +9,7 @@ from tidemark.functions import timestamps as ts_fn
 from tidemark.functions.timestamps import utc_date, utc_month
 from tidemark.operators import reports
 from tidemark.operators.envelope import distinct_messages
+from tidemark.operators.history import version_history
 from tidemark.operators.latest import latest_rows
 from tidemark.plans.common import decoded, messages, parsed, table_path
 from tidemark.plans.replication import current_table
@@ -77,19 +78,14 @@ def account_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parsed(spark, tables_dir, [BANK_ACCOUNTS.topic])
     from tidemark.operators.envelope import decode_rows, deletes
 
-    images = decode_rows(p, BANK_ACCOUNTS).select("id", "balance", "status", "update_dt", "registration_dt", "partition", "offset", F.lit(False).alias("_del"))
-    dels = deletes(p, BANK_ACCOUNTS).select("id", F.lit(None).cast(MONEY).alias("balance"), F.lit(None).cast("string").alias("status"), F.lit(None).cast("timestamp").alias("update_dt"), F.lit(None).cast("timestamp").alias("registration_dt"), "partition", "offset", F.lit(True).alias("_del"))
+    images = decode_rows(p, BANK_ACCOUNTS).select("id", "balance", "status", "update_dt", "registration_dt", "partition", "offset", F.lit(True).alias("_image"))
+    dels = deletes(p, BANK_ACCOUNTS).select("id", F.lit(None).cast(MONEY).alias("balance"), F.lit(None).cast("string").alias("status"), F.lit(None).cast("timestamp").alias("update_dt"), F.lit(None).cast("timestamp").alias("registration_dt"), "partition", "offset", F.lit(False).alias("_image"))
     events = distinct_messages(images.unionByName(dels), ("partition", "offset"))
-    w = Window.partitionBy("id").orderBy("offset", "partition")
-    nxt = events.select(
-        "*",
-        F.lead("offset").over(w).alias("valid_to_offset"),
-        F.lead("_del").over(w).alias("_next_del"),
-        F.sum(F.when(~F.col("_del"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("version"),
-    )
-    return nxt.where(~F.col("_del")).select(
-        "id", F.col("version").cast("int").alias("version"), "balance", "status", "update_dt", "registration_dt",
-        F.col("offset").alias("valid_from_offset"), "valid_to_offset", F.coalesce(F.col("_next_del"), F.lit(False)).alias("is_deleted_after"),
+    linked = version_history(events, "id", ["offset", "partition"], "_image")
+    return linked.where(F.col("_image")).select(
+        "id", "version", "balance", "status", "update_dt", "registration_dt",
+        F.col("offset").alias("valid_from_offset"), F.col("next_offset").alias("valid_to_offset"),
+        F.coalesce(~F.col("next__image"), F.lit(False)).alias("is_deleted_after"),
     )
 
 
