@@ -1,21 +1,19 @@
 """Reports, checks, capture and network jobs against plain-Python results on the given tables."""
 
-import datetime as dt
 import json
 import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tests import brute
-from tests.test_replication import brute_rows, norm, spark_rows
+from tests.test_replication import norm, spark_rows
 from tidemark.operators.capture import apply_changes
 from tidemark.operators.envelope import decode_rows, parse_changes
 from tidemark.operators.latest import latest_rows
-from tidemark.plans import analytics, ledger_jobs, network, quality, replication
+from tidemark.plans import analytics, ledger_jobs, network, quality
 from tidemark.specs import BANK_ACCOUNTS
 
 
