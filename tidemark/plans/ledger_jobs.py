@@ -12,6 +12,7 @@ from tidemark.functions.names import split_full_name as split_name
 from tidemark.operators import ledger, registration, sampling
 from tidemark.operators.capture import encode_changes as encode, snapshot_to_changes as snapshot_events, table_diff
 from tidemark.plans.common import instant_literal, table_path
+from tidemark.session import prepare_writes, scratch_dir
 from tidemark.sources.dimension_files import bank_load
 from tidemark.specs import BANK_ACCOUNTS
 
@@ -50,10 +51,24 @@ def credit_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.credit_accounts(account_dump(spark, tables_dir), transfer_requests(spark, tables_dir), instant_literal(NOW))
 
 
+def post_transfers_to(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
+    """Post the day's transfer requests against the mid-year accounts and store the results.
+
+    New balances of all accounts are written to ``out_dir``/accounts; the SUCCESSFUL
+    transactions are appended to ``out_dir``/transactions. Both derive from one posted set.
+    """
+    prepare_writes(spark)
+    balances, transactions = ledger.post_transfers(account_dump(spark, tables_dir), transfer_requests(spark, tables_dir), instant_literal(NOW), SEED)
+    accounts_out, transactions_out = f"{out_dir}/accounts", f"{out_dir}/transactions"
+    balances.write.mode("overwrite").parquet(accounts_out)
+    transactions.write.mode("append").parquet(transactions_out)
+    return accounts_out, transactions_out
+
+
 def post_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New balances of all mid-year accounts after posting the day's transfer requests."""
-    balances, _transactions = ledger.post_transfers(account_dump(spark, tables_dir), transfer_requests(spark, tables_dir), instant_literal(NOW), SEED)
-    return balances
+    """New balances of all mid-year accounts after posting the day's transfer requests (as stored)."""
+    accounts_out, _ = post_transfers_to(spark, tables_dir, scratch_dir(spark, "posting"))
+    return spark.read.parquet(accounts_out)
 
 
 def posted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
