@@ -28,7 +28,7 @@ def test_flagship_parses_once_prunes_and_aggregates_partially(spark, sf001):
 
 
 def test_decoding_filters_do_not_duplicate_the_parse(spark, sf001):
-    for job in (replication.decode_transactions, replication.quarantine_rejected_messages, analytics.monthly_account_turnover):
+    for job in (replication.decode_transactions, replication.quarantine_rejected_messages, analytics.monthly_account_turnover, replication.apply_deletes_bank_accounts):
         assert final_plan(job(spark, sf001)).count("from_json(") == 1, job.__name__
 
 

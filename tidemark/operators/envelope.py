@@ -178,6 +178,25 @@ def decode_rows(parsed: DataFrame, spec: TableSpec, with_broker_time: bool = Fal
     return rows.select(*out)
 
 
+def change_events(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Accepted images and delete markers of one table in one frame, with ``is_delete``.
+
+    Images carry the decoded columns; a marker carries only the id (from ``before.id`` or the
+    message key) and its position.
+    """
+    after = F.col("after")
+    is_delete = F.col("outcome") == "deleted"
+    cols = []
+    for name, kind in spec.columns:
+        field = after[name]
+        value = parse_timestamp_lenient(field) if kind == "instant" else field
+        if name == "id":
+            value = F.when(is_delete, F.col("delete_id")).otherwise(field)
+        cols.append(value.alias(name))
+    rows = parsed.where((F.col("topic") == spec.topic) & F.col("outcome").isin("accepted", "deleted"))
+    return rows.select(*cols, "partition", "offset", is_delete.alias("is_delete"))
+
+
 def deletes(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Delete events of one table: (id, partition, offset)."""
     return parsed.where((F.col("topic") == spec.topic) & (F.col("outcome") == "deleted")).select(

@@ -52,13 +52,14 @@ def weighted_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-11,
     max_iterations: int = 500,
-    check_every: int = 5,
+    check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread over all vertices.
 
     ``vertices(v)``, ``edges(src, dst, w)`` with w > 0 and no self-loops. Iterates
-    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / out(u) + dangling / N) until the L1 change
-    between checks is below ``tolerance``. Returns (v, rank) with ranks summing to 1.
+    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / out(u) + dangling / N) until the L1 change of
+    one step is below ``tolerance`` (checked every ``check_every`` steps). Returns (v, rank)
+    with ranks summing to 1.
     """
     verts = _checkpointed(vertices.select("v").distinct())
     n = verts.count()
@@ -68,18 +69,28 @@ def weighted_pagerank(
     norm = _checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
     dangling_vertices = _checkpointed(verts.join(out.select(F.col("src").alias("v")), "v", "left_anti"))
     ranks = _checkpointed(verts.withColumn("rank", F.lit(1.0 / n)))
-    previous = ranks
+    dangling = _dangling_mass(ranks, dangling_vertices)
+    held = None
     for i in range(1, max_iterations + 1):
-        dangling = ranks.join(dangling_vertices, "v").agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = norm.join(ranks, norm["src"] == ranks["v"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        ranks = verts.join(contrib, verts["v"] == contrib["dst"], "left").select(
+        step = verts.join(contrib, verts["v"] == contrib["dst"], "left").select(
             "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
-        if i % check_every == 0 or i == max_iterations:
-            ranks = _checkpointed(ranks)
-            delta = ranks.alias("a").join(previous.alias("b"), "v").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
-            previous = ranks
-            if delta is not None and delta < tolerance:
-                break
+        # Each step is materialised once (checkpointed every few steps, cached otherwise), by the
+        # same job that sums its dangling mass for the next step.
+        step = _checkpointed(step) if i % check_every == 0 else step.persist()
+        dangling = _dangling_mass(step, dangling_vertices)
+        if i % check_every == 0:
+            delta = step.alias("a").join(ranks.alias("b"), "v").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
+        if held is not None:
+            held.unpersist()
+        held = None if i % check_every == 0 else step
+        ranks = step
+        if i % check_every == 0 and delta is not None and delta < tolerance:
+            break
     return ranks
+
+
+def _dangling_mass(ranks: DataFrame, dangling_vertices: DataFrame) -> float:
+    return ranks.join(dangling_vertices, "v").agg(F.sum("rank")).first()[0] or 0.0

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ("offset", "partition")
@@ -53,3 +53,26 @@ def latest_rows_after_deletes(
         F.col("_del").isNull() | (F.struct(*[newest[c] for c in ORDER]) > F.col("_del"))
     )
     return alive.select(*[newest[c] for c in columns])
+
+
+def latest_rows_applying_deletes(
+    events: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    is_delete: str = "is_delete",
+    id_column: str = "id",
+) -> DataFrame:
+    """Latest rows with deletes applied, from one stream of images and delete markers.
+
+    ``events`` carries both kinds (``is_delete`` true for markers, whose other key columns are
+    null). One grouped ``max_by`` keeps the newest image per key and the newest marker per id;
+    a window per id (a handful of rows: one per replace key plus one marker) then drops the
+    images older than the id's last delete. The input is read once.
+    """
+    carried = [c for c in dict.fromkeys(list(columns) + list(ORDER)) if c not in key]
+    newest = events.groupBy(*key, is_delete).agg(F.max_by(F.struct(*carried), F.struct(*ORDER)).alias("_win"))
+    flat = newest.select(*key, is_delete, *[F.col("_win")[c].alias(c) for c in carried])
+    last_delete = F.max(F.when(F.col(is_delete), F.struct(*ORDER))).over(Window.partitionBy(id_column))
+    marked = flat.withColumn("_del", last_delete)
+    alive = marked.where(~F.col(is_delete) & (F.col("_del").isNull() | (F.struct(*ORDER) > F.col("_del"))))
+    return alive.select(*columns)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_paths import path_in_valid_json
-from tidemark.operators.envelope import deletes, distinct_messages, rejected
-from tidemark.operators.latest import latest_rows, latest_rows_after_deletes
+from tidemark.operators.envelope import change_events, distinct_messages, rejected
+from tidemark.operators.latest import latest_rows, latest_rows_applying_deletes
 from tidemark.plans.common import decoded, instant_literal, messages, parsed
 from tidemark.sources.messages import raw_message_staging as stage_raw
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS, USERS, TableSpec
@@ -44,10 +44,8 @@ def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_deletes_bank_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current accounts with deletes applied: an account whose latest change is a delete is gone."""
     p = parsed(spark, tables_dir, [BANK_ACCOUNTS.topic])
-    from tidemark.operators.envelope import decode_rows
-
-    versions = decode_rows(p, BANK_ACCOUNTS)
-    return latest_rows_after_deletes(versions, deletes(p, BANK_ACCOUNTS), list(BANK_ACCOUNTS.replace_key), BANK_ACCOUNTS.column_names)
+    events = change_events(p, BANK_ACCOUNTS)
+    return latest_rows_applying_deletes(events, list(BANK_ACCOUNTS.replace_key), BANK_ACCOUNTS.column_names)
 
 
 def _decoded_distinct(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
