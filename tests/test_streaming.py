@@ -113,3 +113,9 @@ def test_backfill_compaction_and_range_scan(spark, folder):
     start, end = dt.datetime(2025, 3, 15), dt.datetime(2025, 5, 1)
     expected = [t for t in brute.current(folder, "transactions") if t["transaction_dt"] is not None and start <= t["transaction_dt"].replace(tzinfo=None) < end]
     assert spark_rows(scanned) == brute_rows(expected, brute.COLUMNS["transactions"])
+
+
+def test_stream_applies_stored_deletes(spark, folder):
+    warehouse, checkpoints = streams.replicate_tables(spark, folder, (BANK_ACCOUNTS,), max_files_per_trigger=None)
+    got = replicated_table(spark, BANK_ACCOUNTS, warehouse, checkpoints["bank_accounts"], apply_deletes=True)
+    assert spark_rows(got) == brute_rows(brute.apply_deletes(folder), BANK_ACCOUNTS.column_names)

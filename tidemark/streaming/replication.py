@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.envelope import decode_rows, parse_changes, rejected
+from tidemark.operators.envelope import decode_rows, deletes, parse_changes, rejected
+from tidemark.operators.latest import latest_rows_after_deletes
 from pyspark.errors import AnalysisException
 
 from tidemark.plans.warehouse import latest_view, read_versions, version_schema, write_versions
@@ -36,6 +37,10 @@ def rejects_dir(warehouse: str, spec: TableSpec) -> str:
     return f"{warehouse.rstrip('/')}/_rejected/{spec.name}"
 
 
+def deletes_dir(warehouse: str, spec: TableSpec) -> str:
+    return f"{warehouse.rstrip('/')}/_deletes/{spec.name}"
+
+
 def reports_dir(warehouse: str, spec: TableSpec) -> str:
     return f"{warehouse.rstrip('/')}/_batches/{spec.name}"
 
@@ -54,11 +59,13 @@ def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse:
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.col("outcome") == "accepted", 1)).alias("rows_written"),
             F.count(F.when(F.col("raw").isNotNull(), 1)).alias("rejected"),
+            F.count(F.when(F.col("outcome") == "deleted", 1)).alias("deleted"),
             F.max("offset").alias("max_offset"),
         ).first()
         if not stats["messages"]:
             return None  # an empty batch writes nothing
         report = {"batch_id": int(batch_id), **stats.asDict()}
+        deleted = report.pop("deleted")
         if report["rows_written"]:
             rows = decode_rows(parsed, spec)
             write_versions(rows, spec, table_dir(warehouse, spec), batch_id)
@@ -66,6 +73,13 @@ def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse:
                 # The distinct UTC days of one batch: a calendar-bounded handful of values.
                 day = utc_date(F.col(spec.time_column))
                 report["days"] = [r[0] for r in rows.select(day).distinct().collect()]
+        if deleted:
+            # Delete markers are kept so readers can apply deletes and a replay cannot revive a row.
+            (
+                deletes(parsed, spec).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(deletes_dir(warehouse, spec))
+            )
         if report["rejected"]:
             (
                 rejected(parsed).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -153,9 +167,23 @@ def replicated_versions(spark: SparkSession, spec: TableSpec, warehouse: str, ch
         return empty  # nothing stored yet
 
 
-def replicated_table(spark: SparkSession, spec: TableSpec, warehouse: str, checkpoint: str | None = None) -> DataFrame:
-    """The replicated table as readers see it: latest version per replace key."""
-    return latest_view(replicated_versions(spark, spec, warehouse, checkpoint), spec)
+def replicated_table(spark: SparkSession, spec: TableSpec, warehouse: str, checkpoint: str | None = None, apply_deletes: bool = False) -> DataFrame:
+    """The replicated table as readers see it: latest version per replace key.
+
+    By default a deleted row keeps its last image; with ``apply_deletes`` the stored delete
+    markers remove every row whose id was deleted after its latest version.
+    """
+    versions = replicated_versions(spark, spec, warehouse, checkpoint)
+    if not apply_deletes:
+        return latest_view(versions, spec)
+    last = committed_batch(spark, checkpoint) if checkpoint else None
+    try:
+        markers = spark.read.schema("id string, partition int, offset bigint, batch_id bigint").parquet(deletes_dir(warehouse, spec))
+        if last is not None:
+            markers = markers.where(F.col("batch_id") <= last)
+    except AnalysisException:
+        markers = spark.createDataFrame([], "id string, partition int, offset bigint")  # no delete stored yet
+    return latest_rows_after_deletes(versions, markers.select("id", "partition", "offset"), list(spec.replace_key), spec.column_names)
 
 
 def batch_reports(spark: SparkSession, spec: TableSpec, warehouse: str) -> DataFrame:
