@@ -119,3 +119,41 @@ def test_stream_applies_stored_deletes(spark, folder):
     warehouse, checkpoints = streams.replicate_tables(spark, folder, (BANK_ACCOUNTS,), max_files_per_trigger=None)
     got = replicated_table(spark, BANK_ACCOUNTS, warehouse, checkpoints["bank_accounts"], apply_deletes=True)
     assert spark_rows(got) == brute_rows(brute.apply_deletes(folder), BANK_ACCOUNTS.column_names)
+
+
+def test_backfill_equals_latest_rows_and_stores_micros(spark, folder):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tidemark.plans.warehouse import latest_view, read_versions
+
+    warehouse = f"{scratch_dir(spark, 'test-backfill')}/warehouse"
+    streams.backfill_warehouse(spark, folder, warehouse)
+    for spec in ALL_SPECS:
+        stored = latest_view(read_versions(spark, spec, f"{warehouse}/{spec.name}"), spec)
+        assert spark_rows(stored) == brute_rows(brute.current(folder, spec.name), spec.column_names)
+    files = glob.glob(f"{warehouse.replace('file:', '')}/bank_accounts/month=*/batch_id=0/*.parquet")
+    assert files
+    meta = pq.ParquetFile(files[0]).schema_arrow
+    assert str(meta.field("registration_dt").type).startswith("timestamp[us")
+    stats = pq.ParquetFile(files[0]).metadata.row_group(0).column(pq.ParquetFile(files[0]).schema_arrow.get_field_index("registration_dt")).statistics
+    assert stats is not None and stats.has_min_max
+
+
+def test_compaction_of_chosen_months(spark, folder):
+    from tidemark.plans.warehouse import compact_months, latest_view, read_versions
+
+    warehouse = f"{scratch_dir(spark, 'test-compact')}/warehouse"
+    streams.backfill_warehouse(spark, folder, warehouse)
+    source = f"{warehouse}/bank_accounts"
+    months = [r.month for r in read_versions(spark, BANK_ACCOUNTS, source).select("month").distinct().orderBy("month").limit(3).collect()]
+    target = f"{warehouse}/bank_accounts_compacted"
+    compact_months(spark, BANK_ACCOUNTS, source, target, months)
+    before, after = read_versions(spark, BANK_ACCOUNTS, source), read_versions(spark, BANK_ACCOUNTS, target)
+    untouched = ~F.col("month").isin(*months) | F.col("month").isNull()
+    cols = BANK_ACCOUNTS.column_names + ["month", "offset"]
+    assert spark_rows(before.where(untouched), cols) == spark_rows(after.where(untouched), cols)
+    chosen = after.where(F.col("month").isin(*months))
+    assert chosen.count() == chosen.dropDuplicates(["registration_dt", "id"]).count()
+    assert spark_rows(latest_view(after, BANK_ACCOUNTS)) == spark_rows(latest_view(before, BANK_ACCOUNTS))
