@@ -157,3 +157,20 @@ def test_compaction_of_chosen_months(spark, folder):
     chosen = after.where(F.col("month").isin(*months))
     assert chosen.count() == chosen.dropDuplicates(["registration_dt", "id"]).count()
     assert spark_rows(latest_view(after, BANK_ACCOUNTS)) == spark_rows(latest_view(before, BANK_ACCOUNTS))
+
+
+def test_large_batches_are_written_as_bulk_loads(spark, folder):
+    import tidemark.streaming.replication as replication_module
+    from tidemark.streaming.replication import write_batch
+
+    warehouse = f"{scratch_dir(spark, 'test-bulk')}/warehouse"
+    dump = spark.read.parquet(f"{folder}/cdc_messages.parquet")
+    saved = replication_module.BULK_BATCH_ROWS
+    replication_module.BULK_BATCH_ROWS = 10
+    try:
+        report = write_batch(dump, 0, BANK_ACCOUNTS, warehouse)
+    finally:
+        replication_module.BULK_BATCH_ROWS = saved
+    assert report["rows_written"] > 10
+    got = replicated_table(spark, BANK_ACCOUNTS, warehouse)
+    assert spark_rows(got) == brute_rows(brute.current(folder, "bank_accounts"), BANK_ACCOUNTS.column_names)

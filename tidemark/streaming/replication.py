@@ -27,6 +27,9 @@ from tidemark.sources.messages import read_message_stream
 from tidemark.specs import TableSpec
 
 REPORT_SCHEMA = "batch_id bigint, messages bigint, rows_written bigint, rejected bigint, max_offset bigint"
+# Above this many rows a batch is written like a bulk load (range-partitioned on month and key),
+# so a busy current month is spread over many tasks instead of one per month.
+BULK_BATCH_ROWS = 1_000_000
 
 
 def table_dir(warehouse: str, spec: TableSpec) -> str:
@@ -68,7 +71,7 @@ def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse:
         deleted = report.pop("deleted")
         if report["rows_written"]:
             rows = decode_rows(parsed, spec)
-            write_versions(rows, spec, table_dir(warehouse, spec), batch_id)
+            write_versions(rows, spec, table_dir(warehouse, spec), batch_id, bulk=report["rows_written"] > BULK_BATCH_ROWS)
             if touched_days:
                 # The distinct UTC days of one batch: a calendar-bounded handful of values.
                 day = utc_date(F.col(spec.time_column))
