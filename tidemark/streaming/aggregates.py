@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 from pyspark import cloudpickle
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidemark.functions.timestamps import utc_date
 from tidemark.operators import reports
 from tidemark.plans.warehouse import latest_view, read_versions
 from tidemark.session import prepare_writes
@@ -40,12 +40,17 @@ def refresh_daily_totals(spark: SparkSession, warehouse: str, days: list) -> Non
     cond = F.col("month").isin(*months) if months else F.lit(False)
     if None in days:
         cond = cond | F.col("month").isNull()
-    current = latest_view(versions.where(cond), TRANSACTIONS)
-    day = utc_date(F.col("transaction_dt"))
-    day_cond = day.isin(*known) if known else F.lit(False)
+    # Day bounds as plain comparisons on the stored instant, so Parquet row-group statistics
+    # (files are sorted by transaction time within a month) skip everything outside them.
+    ts = F.col("transaction_dt")
+    spans = [(ts >= F.lit(f"{d.isoformat()}T00:00:00Z").cast("timestamp")) & (ts < F.lit(f"{(d + dt.timedelta(days=1)).isoformat()}T00:00:00Z").cast("timestamp")) for d in known]
+    day_cond = F.lit(False)
+    for span in spans:
+        day_cond = day_cond | span
     if None in days:
-        day_cond = day_cond | F.col("transaction_dt").isNull()
-    totals = reports.daily_transaction_totals(current.where(day_cond))
+        day_cond = day_cond | ts.isNull()
+    current = latest_view(versions.where(cond & day_cond), TRANSACTIONS)
+    totals = reports.daily_transaction_totals(current)
     (
         totals.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(totals_dir(warehouse))
