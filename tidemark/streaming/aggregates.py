@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 
 from pyspark import cloudpickle
@@ -28,10 +27,11 @@ def totals_dir(warehouse: str) -> str:
 
 
 def refresh_daily_totals(spark: SparkSession, warehouse: str, days: list) -> None:
-    """Recompute the totals of the given UTC days from the stored transactions and replace them.
+    """Recompute the totals of the months holding the given UTC days and replace those months.
 
-    Only the months holding those days are read (partition pruning); every version of a
-    transaction lies in its own month, so the latest-row rule is exact on that subset.
+    Only those months of the stored transactions are read (partition pruning); every version
+    of a transaction lies in its own month, so the latest-row rule is exact on that subset.
+    The totals table is partitioned by month too, so a batch rewrites a few folders.
     """
     prepare_writes(spark)
     known = [d for d in days if d is not None]
@@ -40,20 +40,11 @@ def refresh_daily_totals(spark: SparkSession, warehouse: str, days: list) -> Non
     cond = F.col("month").isin(*months) if months else F.lit(False)
     if None in days:
         cond = cond | F.col("month").isNull()
-    # Day bounds as plain comparisons on the stored instant, so Parquet row-group statistics
-    # (files are sorted by transaction time within a month) skip everything outside them.
-    ts = F.col("transaction_dt")
-    spans = [(ts >= F.lit(f"{d.isoformat()}T00:00:00Z").cast("timestamp")) & (ts < F.lit(f"{(d + dt.timedelta(days=1)).isoformat()}T00:00:00Z").cast("timestamp")) for d in known]
-    day_cond = F.lit(False)
-    for span in spans:
-        day_cond = day_cond | span
-    if None in days:
-        day_cond = day_cond | ts.isNull()
-    current = latest_view(versions.where(cond & day_cond), TRANSACTIONS)
-    totals = reports.daily_transaction_totals(current)
+    current = latest_view(versions.where(cond), TRANSACTIONS)
+    totals = reports.daily_transaction_totals(current).withColumn("month", F.date_format(F.col("day"), "yyyyMM").cast("int"))
     (
-        totals.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").parquet(totals_dir(warehouse))
+        totals.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month").parquet(totals_dir(warehouse))
     )
 
 
@@ -73,7 +64,7 @@ def daily_totals_sink(warehouse: str):
 
 
 def read_daily_totals(spark: SparkSession, warehouse: str) -> DataFrame:
-    schema = "status string, transactions bigint, amount_total decimal(19,4), day date"
+    schema = "day date, status string, transactions bigint, amount_total decimal(19,4), month int"
     return spark.read.schema(schema).parquet(totals_dir(warehouse)).select("day", "status", "transactions", "amount_total")
 
 
