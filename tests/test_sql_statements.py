@@ -4,20 +4,20 @@ import duckdb
 import pytest
 
 from tests.test_replication import norm
-from tidemark.plans import analytics, reference_sql, replication
+from tidemark.plans import analytics, sql_statements, replication
 
 CASES = [
-    ("decode_bank_accounts", replication.decode_bank_accounts, reference_sql.DECODED_BANK_ACCOUNTS_SQL),
-    ("decode_transactions", replication.decode_transactions, reference_sql.DECODED_TRANSACTIONS_SQL),
-    ("decode_users", replication.decode_users, reference_sql.DECODED_USERS_SQL),
-    ("upsert_bank_accounts", replication.upsert_bank_accounts, reference_sql.CURRENT_BANK_ACCOUNTS_SQL),
-    ("upsert_bank_accounts_by_id", replication.upsert_bank_accounts_by_id, reference_sql.CURRENT_BANK_ACCOUNTS_BY_ID_SQL),
-    ("upsert_users", replication.upsert_users, reference_sql.CURRENT_USERS_SQL),
-    ("dedup_transactions", replication.dedup_transactions, reference_sql.CURRENT_TRANSACTIONS_SQL),
-    ("daily_transaction_totals", analytics.daily_transaction_totals, reference_sql.DAILY_TRANSACTION_TOTALS_SQL),
-    ("monthly_account_turnover", analytics.monthly_account_turnover, reference_sql.MONTHLY_ACCOUNT_TURNOVER_SQL),
-    ("top_beneficiaries", analytics.top_beneficiaries, reference_sql.TOP_BENEFICIARIES_SQL),
-    ("quarantine_rejected_messages", replication.quarantine_rejected_messages, reference_sql.REJECTED_MESSAGES_SQL),
+    ("decode_bank_accounts", replication.decode_bank_accounts, sql_statements.DECODED_BANK_ACCOUNTS_SQL),
+    ("decode_transactions", replication.decode_transactions, sql_statements.DECODED_TRANSACTIONS_SQL),
+    ("decode_users", replication.decode_users, sql_statements.DECODED_USERS_SQL),
+    ("upsert_bank_accounts", replication.upsert_bank_accounts, sql_statements.CURRENT_BANK_ACCOUNTS_SQL),
+    ("upsert_bank_accounts_by_id", replication.upsert_bank_accounts_by_id, sql_statements.CURRENT_BANK_ACCOUNTS_BY_ID_SQL),
+    ("upsert_users", replication.upsert_users, sql_statements.CURRENT_USERS_SQL),
+    ("dedup_transactions", replication.dedup_transactions, sql_statements.CURRENT_TRANSACTIONS_SQL),
+    ("daily_transaction_totals", analytics.daily_transaction_totals, sql_statements.DAILY_TRANSACTION_TOTALS_SQL),
+    ("monthly_account_turnover", analytics.monthly_account_turnover, sql_statements.MONTHLY_ACCOUNT_TURNOVER_SQL),
+    ("top_beneficiaries", analytics.top_beneficiaries, sql_statements.TOP_BENEFICIARIES_SQL),
+    ("quarantine_rejected_messages", replication.quarantine_rejected_messages, sql_statements.REJECTED_MESSAGES_SQL),
 ]
 
 

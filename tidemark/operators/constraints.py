@@ -1,6 +1,6 @@
 """Table-wide constraint checks: the source database's row-by-row rules, run over whole tables.
 
-Each check returns the violating rows. ``run_checks`` runs a set of them, isolating failures
+Each check returns the violating rows. ``write_violations`` writes a set of them, isolating failures
 so one broken check does not stop the others.
 """
 

@@ -1,8 +1,8 @@
 """Transfer-network analytics as iterative DataFrame jobs.
 
 Each iteration is a join plus a grouped aggregate over the edge list; the vertex table is
-checkpointed to the shared folder every iteration so lineage stays short and a lost executor
-recomputes at most one step. The driver only reads one number per iteration to decide when
+checkpointed to the shared folder (every iteration for components, every few cached steps for
+ranks) so lineage stays short and a lost executor recomputes only the last few steps. Spark's driver only reads one number per iteration to decide when
 to stop.
 """
 
