@@ -174,3 +174,33 @@ def test_large_batches_are_written_as_bulk_loads(spark, folder):
     assert report["rows_written"] > 10
     got = replicated_table(spark, BANK_ACCOUNTS, warehouse)
     assert spark_rows(got) == brute_rows(brute.current(folder, "bank_accounts"), BANK_ACCOUNTS.column_names)
+
+
+def test_overdraft_alert_moves_to_a_lower_offset_arriving_later(spark):
+    """Made-up account images: the lower-offset negative image lands in a later batch."""
+    import datetime as dt
+    import json
+
+    from tidemark.operators.envelope import MESSAGE_SCHEMA, decode_rows, parse_changes
+    from tidemark.sources.messages import read_message_stream
+    from tidemark.streaming import aggregates
+
+    def image(offset, balance):
+        after = {"id": "acct-1", "balance": balance, "update_dt": f"2025-01-0{offset % 9 + 1}T00:00:00Z", "registration_dt": "2024-01-01T00:00:00Z"}
+        value = json.dumps({"payload": {"op": "u", "after": after}}).encode()
+        return (b'{"id":"acct-1"}', value, BANK_ACCOUNTS.topic, 0, offset, dt.datetime(2025, 1, 1))
+
+    work = scratch_dir(spark, "test-alerts")
+    landing, out, ckpt = f"{work}/landing", f"{work}/alerts", f"{work}/ck"
+    first = spark.createDataFrame([image(10, 5.0), image(20, -3.0), image(20, -3.0)], MESSAGE_SCHEMA)
+    second = spark.createDataFrame([image(15, -1.0), image(30, -9.0)], MESSAGE_SCHEMA)
+    for i, batch in enumerate([first, second]):
+        land_messages(batch, landing, 100, append=i > 0)
+        stream = read_message_stream(spark, landing, [BANK_ACCOUNTS.topic], 1)
+        alerts = aggregates.overdraft_alerts(decode_rows(parse_changes(stream), BANK_ACCOUNTS))
+        alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt).trigger(availableNow=True).start(out).awaitTermination()
+        log = spark.read.schema(aggregates.ALERT_SCHEMA).parquet(out)
+        got = [(r.id, r.offset, float(r.balance)) for r in aggregates.current_alerts(log).collect()]
+        expected = [("acct-1", 20, -3.0)] if i == 0 else [("acct-1", 15, -1.0)]
+        assert got == expected
+    assert spark.read.schema(aggregates.ALERT_SCHEMA).parquet(out).count() == 2  # emitted once, then once more when lowered
