@@ -63,11 +63,23 @@ def check_unique_keys(table: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
+ORPHAN_BROADCAST_LIMIT = 1_000_000
+
+
 def check_foreign_key(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null ``column`` has no parent (exact match); the parent keys are deduplicated first."""
+    """Child rows whose non-null ``column`` has no parent (exact match).
+
+    The child's distinct values are checked first (partial aggregation collapses a value held by
+    a third of the rows), so the anti join runs on distinct values only. The orphan values are
+    then counted: a bounded set is broadcast to pick the violating child rows without shuffling
+    the child table; a larger one is joined with a shuffle.
+    """
     keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_pk"), "left_anti")
-    return orphans.select(F.lit(f"{child_table}.{column}").alias("fk_name"), F.col("id").alias("child_id"), F.col(column).alias("missing_value")).distinct()
+    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    orphans = values.join(keys, F.col("_v") == F.col("_pk"), "left_anti")
+    side = F.broadcast(orphans) if orphans.count() <= ORPHAN_BROADCAST_LIMIT else orphans
+    found = child.join(side, F.col(column) == F.col("_v"), "left_semi")
+    return found.select(F.lit(f"{child_table}.{column}").alias("fk_name"), F.col("id").alias("child_id"), F.col(column).alias("missing_value")).distinct()
 
 
 def write_violations(checks: dict[str, Callable[[], DataFrame]], out_dir: str) -> tuple[list[str], dict[str, str]]:

@@ -112,8 +112,8 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orphans of the five foreign keys."""
-    return _foreign(_tables(spark, tables_dir), _files(spark, tables_dir))
+    """Orphans of the five foreign keys (the current tables are materialised once and read twice)."""
+    return _foreign(_tables(spark, tables_dir, materialise=True), _files(spark, tables_dir))
 
 
 def validate_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
