@@ -41,12 +41,23 @@ def credit_accounts(accounts: DataFrame, transfers: DataFrame, now: Column) -> D
     return _apply(accounts, _sum_by(transfers, "beneficiary", 1), now).select("id", "balance", "update_dt")
 
 
+UNKNOWN_BROADCAST_LIMIT = 1_000_000
+
+
 def postable_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Transfers whose originator and beneficiary are both accounts and whose amount is set."""
-    ids = accounts.select(F.col("id").alias("_acct")).distinct()
-    t = transfers.where(F.col("amount").isNotNull())
-    t = t.join(ids.withColumnRenamed("_acct", "originator"), "originator", "left_semi")
-    return t.join(ids.withColumnRenamed("_acct", "beneficiary"), "beneficiary", "left_semi")
+    """Transfers whose originator and beneficiary are both accounts and whose amount is set.
+
+    Endpoints are checked as distinct values (partial aggregation collapses the merchant that
+    receives a third of all transfers); the few unknown endpoints are then counted and, when
+    bounded, broadcast so the transfers are filtered without a shuffle.
+    """
+    ids = accounts.select(F.col("id").alias("_acct")).where(F.col("_acct").isNotNull()).distinct()
+    t = transfers.where(F.col("amount").isNotNull() & F.col("originator").isNotNull() & F.col("beneficiary").isNotNull())
+    ends = t.select(F.col("originator").alias("_end")).unionByName(t.select(F.col("beneficiary").alias("_end"))).distinct()
+    unknown = ends.join(ids, F.col("_end") == F.col("_acct"), "left_anti")
+    side = F.broadcast(unknown) if unknown.count() <= UNKNOWN_BROADCAST_LIMIT else unknown
+    t = t.join(side, F.col("originator") == F.col("_end"), "left_anti")
+    return t.join(side, F.col("beneficiary") == F.col("_end"), "left_anti")
 
 
 def post_transfers(accounts: DataFrame, transfers: DataFrame, now: Column, seed: int = 0, key: str = "request_id") -> tuple[DataFrame, DataFrame]:
