@@ -19,31 +19,26 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id (byte order) in its undirected component.
 
-    ``vertices(v)``, ``edges(src, dst)``. Labels spread by min-label propagation along edges,
-    plus a pointer-jumping step (a vertex adopts its label's label) that shortens long chains.
-    A hub vertex with a huge degree is handled by partial aggregation of the per-vertex minimum.
-    Returns (v, component).
+    ``vertices(v)``, ``edges(src, dst)``. In each round a vertex takes the smallest label among its own and its
+    neighbours', and then that label's own label of the round before, which shortens long chains. Labels only
+    fall, so the rounds end by themselves once nothing changes. A hub vertex with a huge degree is handled by partial
+    aggregation of the per-vertex minimum. Returns (v, component).
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = _checkpointed(und.where(F.col("src") != F.col("dst")).distinct())
     labels = _checkpointed(vertices.select("v", F.col("v").alias("label")).distinct())
-    for _ in range(max_iterations):
-        spread = und.join(labels, und["src"] == labels["v"]).select(F.col("dst").alias("v"), F.col("label"))
-        proposed = _checkpointed(labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label")))
-        parents = proposed.select(F.col("v").alias("_pv"), F.col("label").alias("_plabel"))
-        jumped = proposed.join(parents, proposed["label"] == parents["_pv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        )
-        new = _checkpointed(jumped)
-        old = labels.select(F.col("v").alias("_ov"), F.col("label").alias("_olabel"))
-        changed = new.join(old, new["v"] == old["_ov"]).where(F.col("label") != F.col("_olabel")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("v", F.col("label").alias("component"))
+    while True:
+        parents = labels.select(F.col("v").alias("_parent"), F.col("label").alias("_label"))
+        spread = und.join(parents, und["src"] == parents["_parent"]).select(F.col("dst").alias("v"), F.col("_label").alias("label"), F.lit(None).alias("own"))
+        lowest = labels.withColumn("own", F.col("label")).unionByName(spread).groupBy("v").agg(F.min("label").alias("label"), F.max("own").alias("own"))
+        jumped = lowest.join(parents, lowest["label"] == parents["_parent"], "left")
+        new = _checkpointed(jumped.select("v", F.least("label", F.coalesce("_label", "label")).alias("label"), "own"))
+        labels = new.select("v", "label")
+        if new.where("label <> own").isEmpty():
+            return labels.select("v", F.col("label").alias("component"))
 
 
 def weighted_pagerank(
@@ -58,8 +53,8 @@ def weighted_pagerank(
 
     ``vertices(v)``, ``edges(src, dst, w)`` with w > 0 and no self-loops. Iterates
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / out(u) + dangling / N) until the L1 change of
-    one step is below ``tolerance`` (checked every ``check_every`` steps). Returns (v, rank)
-    with ranks summing to 1.
+    one step is below ``tolerance`` (checked every ``check_every`` steps), and raises an error if that
+    takes more than ``max_iterations``. Returns (v, rank) with ranks summing to 1.
     """
     verts = _checkpointed(vertices.select("v").distinct())
     n = verts.count()
@@ -87,9 +82,9 @@ def weighted_pagerank(
             held.unpersist()
         held = None if i % check_every == 0 else step
         ranks = step
-        if i % check_every == 0 and delta is not None and delta < tolerance:
-            break
-    return ranks
+        if i % check_every == 0 and (delta or 0.0) < tolerance:
+            return ranks
+    raise RuntimeError(f"the ranks still change by {delta:g} after {max_iterations} steps; allow more steps or a larger tolerance")
 
 
 def _dangling_mass(ranks: DataFrame, dangling_vertices: DataFrame) -> float:
