@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash, with every link confirmed on the full sets of shingles.
 
-1. Each document becomes its set of word shingles, 384 minima of it, hashes of bands of minima, and a signature that
+1. Each document becomes its set of word shingles, 576 minima of it, hashes of bands of minima, and a signature that
    keeps four bits of each minimum, packed so that two signatures are compared by counting bits.
 2. Documents with equal sets are one class from then on, however many there are.
 3. Classes that share a band are candidates. In each bucket, all are first compared with its hub, the class that
@@ -25,10 +25,10 @@ from tidemark.llm.words import LOWER, shingle_set, texts, word_hashes
 from tidemark.operators.graph import connected_components
 from tidemark.session import shared_dir
 
-MINIMA, BANDS, BAND_ROWS, KEPT_BITS = 384, 38, 5, 4
+MINIMA, BANDS, BAND_ROWS, KEPT_BITS = 576, 38, 5, 4
 WORDS64 = MINIMA // 64
-#: Links need a similarity of 80 %. An estimate has a standard error of 0.02, so a link is missed below this very rarely.
-LEAST_PERCENT, LEAST_ESTIMATE = 80, 0.73
+#: Links need a similarity of 80 %. An estimate has a standard error below 0.018, so a link is missed below this very rarely.
+LEAST_PERCENT, LEAST_ESTIMATE = 80, 0.75
 #: A side of a join is sent to all executors if it has no more rows (of an id) than this.
 BROADCAST_ROWS = 1_000_000
 _random = np.random.default_rng(7)
@@ -91,7 +91,7 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
             found = pa.array([shingle_set(word_hashes(text.translate(LOWER)), width).view(np.int64) for text in texts(batch)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    wanted = pairs.select("a").distinct().union(pairs.select("b").distinct()).toDF("doc_id").distinct().checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "leftsemi").mapInArrow(run, f"id {kind}, shingles array<long>")
@@ -111,7 +111,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     shared_dir(docs.sparkSession)
     known = sketches(docs, width).checkpoint()
     classes = known.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
-    classes = classes.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature", "bands")).alias("first")).select("set_key", "first.*").checkpoint()
+    classes = classes.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature", "bands")).alias("first")).select("set_key", "first.*").checkpoint()
     entries = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     entries = entries.join(shared, "bucket").checkpoint()
@@ -126,18 +126,19 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
     members = entries.select(F.col("id").alias("v")).distinct()
     groups = connected_components(members, links.toDF("src", "dst")).toDF("id", "group")
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    groups = groups.join(sizes, "group").join(signatures, "id").checkpoint()
-    own, other = (groups.select(F.col("id").alias(x), F.col("group").alias(f"{x}_group"), F.col("size").alias(f"{x}_size")) for x in ("id", "hub"))
-    apart = starred.join(own, "id").join(other, "hub").where("id_group <> hub_group")
-    # Members of one bucket whose groups differ: each group meets the hub's, and two that both differ from it meet each other.
-    ways = apart.select("bucket", F.explode(F.array(F.struct(F.col("id").alias("id"), F.col("id_group").alias("group"), F.col("id_size").alias("size")), F.struct(F.col("hub").alias("id"), F.col("hub_group").alias("group"), F.col("hub_size").alias("size")))).alias("x"))
-    present = ways.select("bucket", "x.group", "x.size").distinct()
-    meeting = present.toDF("bucket", "group_a", "size_a").join(present.toDF("bucket", "group_b", "size_b"), "bucket")
-    meeting = meeting.where("size_a < size_b or size_a = size_b and group_a < group_b").select("group_a", "group_b").distinct()
-    one = groups.select(F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("signature").alias("sig_a"))
-    two = groups.select(F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("signature").alias("sig_b"))
-    rest = meeting.join(one, "group_a").join(two, (meeting["group_b"] == two["group_b"]) & (estimate("sig_a", "sig_b") >= LEAST_ESTIMATE)).select("a", "b").checkpoint()
+    groups = groups.checkpoint()
+    placed = starred.join(groups, "id").join(groups.toDF("hub", "hub_group"), "hub")
+    placed = placed.select("bucket", "id", "group", (F.col("group") != F.col("hub_group")).alias("apart")).checkpoint()
+    unsettled = placed.join(placed.where("apart").select("bucket").distinct(), "bucket", "leftsemi")
+    unsettled = unsettled.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "signature", "bands"), "id")
+    one, two = (unsettled.select("bucket", *[F.col(x).alias(f"{x}_{side}") for x in ("id", "group", "apart", "n_shingles", "signature", "bands")]) for side in "ab")
+    differ = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("id_a") < F.col("id_b")))
+    sizes = [F.col(f"n_shingles_{side}") for side in "ab"]  # sets of too different sizes can't be alike
+    differ = differ & (100 * F.least(*sizes) >= LEAST_PERCENT * F.greatest(*sizes))
+    first_shared = F.array_intersect("bands_a", "bands_b")[0] == one["bucket"]  # a pair counts in one bucket only
+    alike = estimate("signature_a", "signature_b") >= LEAST_ESTIMATE
+    rest = one.where("apart_a").join(two, (one["bucket"] == two["bucket"]) & differ & alike & first_shared)
+    rest = rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).checkpoint()
     links = links.unionByName(confirmed(docs, rest, width))
 
     components = connected_components(members, links.toDF("src", "dst")).toDF("doc_id", "component_id")
