@@ -133,7 +133,7 @@ def test_backfill_equals_latest_rows_and_stores_micros(spark, folder):
     for spec in ALL_SPECS:
         stored = latest_view(read_versions(spark, spec, f"{warehouse}/{spec.name}"), spec)
         assert spark_rows(stored) == brute_rows(brute.current(folder, spec.name), spec.column_names)
-    files = glob.glob(f"{warehouse.replace('file:', '')}/bank_accounts/month=*/batch_id=0/*.parquet")
+    files = glob.glob(f"{warehouse.replace('file:', '')}/bank_accounts/month=*/run=*/batch_id=0/*.parquet")
     assert files
     meta = pq.ParquetFile(files[0]).schema_arrow
     assert str(meta.field("registration_dt").type).startswith("timestamp[us")
@@ -159,21 +159,28 @@ def test_compaction_of_chosen_months(spark, folder):
     assert spark_rows(latest_view(after, BANK_ACCOUNTS)) == spark_rows(latest_view(before, BANK_ACCOUNTS))
 
 
-def test_large_batches_are_written_as_bulk_loads(spark, folder):
-    import tidemark.streaming.replication as replication_module
-    from tidemark.streaming.replication import write_batch
-
-    warehouse = f"{scratch_dir(spark, 'test-bulk')}/warehouse"
-    dump = spark.read.parquet(f"{folder}/cdc_messages.parquet")
-    saved = replication_module.BULK_BATCH_ROWS
-    replication_module.BULK_BATCH_ROWS = 10
-    try:
-        report = write_batch(dump, 0, BANK_ACCOUNTS, warehouse)
-    finally:
-        replication_module.BULK_BATCH_ROWS = saved
-    assert report["rows_written"] > 10
-    got = replicated_table(spark, BANK_ACCOUNTS, warehouse)
+def test_stream_adds_to_a_backfilled_warehouse(spark, folder):
+    """Neither a backfill nor a second checkpoint replaces rows that are stored already, also with deletes applied."""
+    work = scratch_dir(spark, "test-runs")
+    warehouse, dump = f"{work}/wh", spark.read.parquet(f"{folder}/cdc_messages.parquet")
+    streams.backfill_warehouse(spark, folder, warehouse)
+    stored = spark.read.parquet(f"{warehouse}/bank_accounts").count()
+    land_messages(dump.where(F.col("topic") == BANK_ACCOUNTS.topic).orderBy("offset").limit(50), f"{work}/landing", 30)
+    added = 0
+    for checkpoint in ("one", "two"):
+        replicate_from_folder(spark, BANK_ACCOUNTS, f"{work}/landing", warehouse, f"{work}/{checkpoint}", 1).awaitTermination()
+        added = added or spark.read.parquet(f"{warehouse}/bank_accounts").count() - stored
+    assert added > 0 and spark.read.parquet(f"{warehouse}/bank_accounts").count() == stored + 2 * added
+    got = replicated_table(spark, BANK_ACCOUNTS, warehouse, f"{work}/two")
     assert spark_rows(got) == brute_rows(brute.current(folder, "bank_accounts"), BANK_ACCOUNTS.column_names)
+    got = replicated_table(spark, BANK_ACCOUNTS, warehouse, f"{work}/two", apply_deletes=True)
+    assert spark_rows(got) == brute_rows(brute.apply_deletes(folder), BANK_ACCOUNTS.column_names)
+
+
+def test_unreadable_commits_are_an_error(spark):
+    assert committed_batch(spark, scratch_dir(spark, "no-checkpoint")) is None
+    with pytest.raises(Exception, match="nosuchscheme"):
+        committed_batch(spark, "nosuchscheme://host/checkpoint")
 
 
 def test_overdraft_alert_moves_to_a_lower_offset_arriving_later(spark):

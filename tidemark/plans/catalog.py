@@ -27,25 +27,27 @@ def _version_columns(spec: TableSpec) -> str:
     cols = [f"`{c}` {_SQL_TYPES[k]}" for c, k in spec.columns] + ["`partition` INT", "`offset` BIGINT"]
     if spec.money_column is not None:
         cols.append("`money_raw` STRING")
-    cols += ["`month` INT", "`batch_id` BIGINT"]
+    cols += ["`month` INT", "`run` STRING", "`batch_id` BIGINT"]
     return ", ".join(cols)
 
 
 def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:
-    """Create the namespaces and tables if they do not exist; returns the qualified table names."""
+    """Declare the namespaces and the tables of this warehouse, in place of any other's; returns the qualified names."""
     for ns in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     names = []
     for spec in ALL_SPECS:
         name = f"warehouse.{spec.name}_versions"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: only its declaration goes
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_version_columns(spec)}) USING parquet "
-            f"PARTITIONED BY (month, batch_id) LOCATION '{warehouse.rstrip('/')}/{spec.name}'"
+            f"PARTITIONED BY (month, run, batch_id) LOCATION '{warehouse.rstrip('/')}/{spec.name}'"
         )
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         names.append(name)
     for dim, cols in DIMENSIONS.items():
         name = f"warehouse.{dim}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         cols_sql = ", ".join(f"`{c}` {t}" for c, t in cols)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols_sql}) USING parquet LOCATION '{warehouse.rstrip('/')}/{dim}'")
         names.append(name)

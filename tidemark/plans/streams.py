@@ -8,20 +8,23 @@ Working folders live under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_month
-from tidemark.operators.envelope import decode_rows, distinct_messages, parse_changes, rejected
+from tidemark.operators.envelope import decode_rows, deletes, distinct_messages, parse_changes, rejected
 from tidemark.plans.common import messages
-from tidemark.plans.warehouse import compact_months, latest_view, read_versions, scan_time_range, write_versions
+from tidemark.plans.warehouse import compact_months, latest_view, read_versions, scan_time_range, write_batch_rows, write_versions
 from tidemark.session import prepare_writes, scratch_dir
 from tidemark.sources.messages import land_messages, read_message_stream
 from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS, TRANSACTIONS, USERS, TableSpec
 from tidemark.streaming import aggregates
 from tidemark.streaming.replication import (
     batch_reports,
+    deletes_dir,
     rejects_dir,
     replicate_from_folder,
     replicated_table,
@@ -159,15 +162,18 @@ def backfill_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) ->
     """Load a whole dump of the three topics into the warehouse in one batch run.
 
     The dump is scanned and parsed once; the narrow parsed rows are persisted and feed the three
-    version tables, the rejected messages and the outcome report. Returns the report: per
+    version tables, the delete markers, the rejected messages and the outcome report. What the
+    warehouse holds already, from streams or earlier backfills, stays. Returns the report: per
     (topic, outcome), distinct messages and rows including repeats.
     """
     prepare_writes(spark)
+    run = f"backfill-{uuid.uuid4().hex[:12]}"
     p = parse_changes(messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for spec in ALL_SPECS:
-            write_versions(decode_rows(p, spec), spec, table_dir(warehouse, spec), 0, bulk=True)
-            rejected(p.where(F.col("topic") == spec.topic)).withColumn("batch_id", F.lit(0).cast("long")).write.mode("overwrite").partitionBy("batch_id").parquet(rejects_dir(warehouse, spec))
+            write_versions(decode_rows(p, spec), spec, table_dir(warehouse, spec), run, 0)
+            write_batch_rows(deletes(p, spec), deletes_dir(warehouse, spec), run, 0)
+            write_batch_rows(rejected(p.where(F.col("topic") == spec.topic)), rejects_dir(warehouse, spec), run, 0)
         per_position = p.groupBy("topic", "outcome", "partition", "offset").agg(F.count(F.lit(1)).alias("_copies"))
         report = per_position.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("messages"), F.sum("_copies").cast("long").alias("copies"))
         out = f"{warehouse.rstrip('/')}/_backfill_report"
@@ -188,7 +194,7 @@ def monthly_partitioned_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.plans.replication import decode_bank_accounts
 
     rows = decode_bank_accounts(spark, tables_dir).withColumn("money_raw", F.lit(None).cast("string"))
-    write_versions(rows, BANK_ACCOUNTS, f"{work}/bank_accounts", 0, bulk=True)
+    write_versions(rows, BANK_ACCOUNTS, f"{work}/bank_accounts", "sink", 0)
     stored = read_versions(spark, BANK_ACCOUNTS, f"{work}/bank_accounts")
     return stored.select(*BANK_ACCOUNTS.column_names, "month", "partition", "offset")
 

@@ -1,9 +1,9 @@
 """Month-partitioned version storage and the latest-row view over it.
 
-Layout: ``<table>/month=<yyyymm>/batch_id=<n>/part-*.parquet``. Every accepted version is
-appended with its offset; readers resolve the latest version per replace key. A micro-batch
-(or a batch load) owns its ``batch_id`` folders and replaces them on a replay, so writing the
-same batch twice stores it once. Parquet has no in-place merge, so compaction writes a new
+Layout: ``<table>/month=<yyyymm>/run=<id>/batch_id=<n>/part-*.parquet``. Every accepted version is
+appended with its offset; readers resolve the latest version per replace key. Each backfill and
+each streaming checkpoint is a run of its own, as their batches are all numbered from 0. A batch
+owns its folders and replaces them on a replay, so writing the same batch twice stores it once. Parquet has no in-place merge, so compaction writes a new
 copy and never rewrites the live one.
 """
 
@@ -28,41 +28,36 @@ def version_schema(spec: TableSpec) -> T.StructType:
     ]
     if spec.money_column is not None:
         fields.append(T.StructField("money_raw", T.StringType()))
-    fields += [T.StructField("month", T.IntegerType()), T.StructField("batch_id", T.LongType())]
+    fields += [T.StructField("month", T.IntegerType()), T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())]
     return T.StructType(fields)
 
 
-def write_versions(versions: DataFrame, spec: TableSpec, table_dir: str, batch_id: int, bulk: bool = False) -> None:
+def write_batch_rows(rows: DataFrame, folder: str, run: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
+    """Write one batch of a run under its own folders, replacing only what the same batch wrote before."""
+    rows = rows.withColumns({"run": F.lit(run), "batch_id": F.lit(int(batch_id)).cast("long")})
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions, "run", "batch_id").parquet(folder)
+
+
+def write_versions(versions: DataFrame, spec: TableSpec, table_dir: str, run: str, batch_id: int) -> None:
     """Append one batch of decoded versions, sorted by (replace key, offset) inside each month.
 
-    A bulk load is range-partitioned on (month, key, offset) over the session's shuffle
-    partitions (which adaptive execution may coalesce), so a large month is spread over many
-    tasks and each file covers a contiguous key range whose min/max statistics let time
-    filters skip row groups. A micro-batch writes one file per month instead. A replay of the
-    same ``batch_id`` overwrites only that batch's folders.
+    Rows are range-partitioned on (month, key, offset), and adaptive execution joins small
+    partitions, so a large month is spread over many tasks, a small batch gives few files, and
+    each file covers a contiguous key range whose min/max statistics let time filters skip row
+    groups.
     """
-    spark = versions.sparkSession
-    prepare_writes(spark)
-    cols = [f.name for f in version_schema(spec).fields if f.name != "batch_id"]
+    prepare_writes(versions.sparkSession)
+    cols = [f.name for f in version_schema(spec).fields if f.name not in ("run", "batch_id")]
     order = ["month", *spec.replace_key, "offset"]
-    df = versions.select(*cols).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    df = df.repartitionByRange(*order) if bulk else df.repartition("month")
-    (
-        df.sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "batch_id")
-        .parquet(table_dir)
-    )
+    write_batch_rows(versions.select(*cols).repartitionByRange(*order).sortWithinPartitions(*order), table_dir, run, batch_id, ["month"])
 
 
-def read_versions(spark: SparkSession, spec: TableSpec, table_dir: str, months: Sequence[int] | None = None, max_batch_id: int | None = None) -> DataFrame:
-    """Stored versions; ``months`` and ``max_batch_id`` prune folders before any file is opened."""
+def read_versions(spark: SparkSession, spec: TableSpec, table_dir: str, months: Sequence[int] | None = None) -> DataFrame:
+    """Stored versions; ``months`` prunes folders before any file is opened."""
     df = spark.read.schema(version_schema(spec)).parquet(table_dir)
     if months is not None:
         df = df.where(F.col("month").isin(*[int(m) for m in months]))
-    if max_batch_id is not None:
-        df = df.where(F.col("batch_id") <= F.lit(int(max_batch_id)))
     return df
 
 
@@ -85,15 +80,15 @@ def compact_months(spark: SparkSession, spec: TableSpec, table_dir: str, target_
     else:
         in_months = F.col("month").isin(*[int(m) for m in months])
         chosen, rest = stored.where(in_months), stored.where(~in_months | F.col("month").isNull())
-    # The compacted rows of a month become one new batch: the month's highest batch id.
-    reduced = latest_rows(chosen, list(spec.replace_key) + ["month"], keep_cols, order=("offset", "partition", "batch_id"))
+    # A compacted row stays in the run and batch that wrote it.
+    reduced = latest_rows(chosen, list(spec.replace_key) + ["month"], keep_cols, order=("offset", "partition", "run", "batch_id"))
     out = reduced if rest is None else reduced.unionByName(rest)
     order = ["month", *spec.replace_key, "offset"]
     (
         out.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("errorifexists")
-        .partitionBy("month", "batch_id")
+        .partitionBy("month", "run", "batch_id")
         .parquet(target_dir)
     )
 

@@ -2,8 +2,8 @@
 
 One streaming query per table, each with its own checkpoint. Every micro-batch is parsed
 once and persisted; accepted versions, rejected messages and a one-row batch report are then
-written under the batch's own ``batch_id`` folders, replacing them if the batch is replayed
-after a failure. An empty batch writes nothing. No watermark is used: an update to a row of a
+written under the batch's own folders, replacing them if the batch is replayed after a failure;
+the folders are named after the query too, so a new checkpoint never replaces older rows. An empty batch writes nothing. No watermark is used: an update to a row of a
 long-past month is stored in that month like any other version.
 """
 
@@ -20,16 +20,13 @@ from tidemark.operators.envelope import decode_rows, deletes, parse_changes, rej
 from tidemark.operators.latest import latest_rows_after_deletes
 from pyspark.errors import AnalysisException
 
-from tidemark.plans.warehouse import latest_view, read_versions, version_schema, write_versions
+from tidemark.plans.warehouse import latest_view, read_versions, version_schema, write_batch_rows, write_versions
 from tidemark.functions.timestamps import utc_date
 from tidemark.session import prepare_writes
 from tidemark.sources.messages import read_message_stream
 from tidemark.specs import TableSpec
 
-REPORT_SCHEMA = "batch_id bigint, messages bigint, rows_written bigint, rejected bigint, max_offset bigint"
-# Above this many rows a batch is written like a bulk load (range-partitioned on month and key),
-# so a busy current month is spread over many tasks instead of one per month.
-BULK_BATCH_ROWS = 1_000_000
+REPORT_SCHEMA = "run string, batch_id bigint, messages bigint, rows_written bigint, rejected bigint, max_offset bigint"
 
 
 def table_dir(warehouse: str, spec: TableSpec) -> str:
@@ -48,14 +45,17 @@ def reports_dir(warehouse: str, spec: TableSpec) -> str:
     return f"{warehouse.rstrip('/')}/_batches/{spec.name}"
 
 
-def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse: str, touched_days: bool = False) -> dict | None:
+def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse: str, touched_days: bool = False, run: str | None = None) -> dict | None:
     """Replicate one batch of one table's messages; returns the batch report, or None when empty.
 
+    ``run`` tells batches of different sources with the same number apart; inside a streaming
+    query it is the query's id, which a restart from the same checkpoint keeps.
     The parsed batch is persisted so the source is read once; the report's counts come from
     one aggregate over the persisted rows.
     """
     spark = messages.sparkSession
     prepare_writes(spark)
+    run = run or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
     parsed = parse_changes(messages.where(F.col("topic") == spec.topic)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = parsed.agg(
@@ -67,33 +67,21 @@ def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse:
         ).first()
         if not stats["messages"]:
             return None  # an empty batch writes nothing
-        report = {"batch_id": int(batch_id), **stats.asDict()}
+        report = {"run": run, "batch_id": int(batch_id), **stats.asDict()}
         deleted = report.pop("deleted")
         if report["rows_written"]:
             rows = decode_rows(parsed, spec)
-            write_versions(rows, spec, table_dir(warehouse, spec), batch_id, bulk=report["rows_written"] > BULK_BATCH_ROWS)
+            write_versions(rows, spec, table_dir(warehouse, spec), run, batch_id)
             if touched_days:
                 # The distinct UTC days of one batch: a calendar-bounded handful of values.
                 day = utc_date(F.col(spec.time_column))
                 report["days"] = [r[0] for r in rows.select(day).distinct().collect()]
         if deleted:
             # Delete markers are kept so readers can apply deletes and a replay cannot revive a row.
-            (
-                deletes(parsed, spec).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(deletes_dir(warehouse, spec))
-            )
+            write_batch_rows(deletes(parsed, spec), deletes_dir(warehouse, spec), run, batch_id)
         if report["rejected"]:
-            (
-                rejected(parsed).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(rejects_dir(warehouse, spec))
-            )
-        (
-            spark.createDataFrame([report], REPORT_SCHEMA).coalesce(1)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(reports_dir(warehouse, spec))
-        )
+            write_batch_rows(rejected(parsed), rejects_dir(warehouse, spec), run, batch_id)
+        write_batch_rows(spark.createDataFrame([report], REPORT_SCHEMA).coalesce(1), reports_dir(warehouse, spec), run, batch_id)
         return report
     finally:
         parsed.unpersist()
@@ -147,27 +135,38 @@ def replicate_from_folder(
     return start_replication(stream, spec, warehouse, checkpoint, sink=sink)
 
 
+def read_or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` finds, or None if its folder does not exist; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     """The highest micro-batch id the checkpoint has committed, or None before the first commit."""
-    try:
-        files = spark.read.text(f"{checkpoint.rstrip('/')}/commits").select(F.col("_metadata.file_name").alias("f")).distinct()
-        ids = files.select(F.regexp_extract("f", r"^([0-9]+)$", 1).cast("long").alias("b"))
-        row = ids.agg(F.max("b")).first()
-        return None if row is None else row[0]
-    except Exception:
+    commits = read_or_none(lambda: spark.read.text(f"{checkpoint.rstrip('/')}/commits"))
+    if commits is None:
         return None
+    ids = commits.select(F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)$", 1).alias("b")).where("b <> ''")
+    return ids.agg(F.max(F.col("b").cast("long"))).first()[0]
+
+
+def committed_only(spark: SparkSession, stored: DataFrame, checkpoint: str | None) -> DataFrame:
+    """Stored rows without those of batches that the checkpoint's query wrote but did not commit."""
+    query = read_or_none(lambda: spark.read.json(f"{checkpoint.rstrip('/')}/metadata", "id string")) if checkpoint else None
+    if query is None:
+        return stored
+    last = committed_batch(spark, checkpoint)
+    return stored.where((F.col("run") != query.first()["id"]) | (F.col("batch_id") <= (-1 if last is None else last)))
 
 
 def replicated_versions(spark: SparkSession, spec: TableSpec, warehouse: str, checkpoint: str | None = None) -> DataFrame:
-    """Stored versions; with a checkpoint, only batches it committed (files of a failed batch are ignored)."""
-    last = committed_batch(spark, checkpoint) if checkpoint else None
-    empty = spark.createDataFrame([], version_schema(spec))
-    if checkpoint and last is None:
-        return empty
-    try:
-        return read_versions(spark, spec, table_dir(warehouse, spec), max_batch_id=last)
-    except AnalysisException:
-        return empty  # nothing stored yet
+    """Stored versions of all runs; with a checkpoint, its uncommitted batches are left out."""
+    stored = read_or_none(lambda: read_versions(spark, spec, table_dir(warehouse, spec)))
+    return spark.createDataFrame([], version_schema(spec)) if stored is None else committed_only(spark, stored, checkpoint)
 
 
 def replicated_table(spark: SparkSession, spec: TableSpec, warehouse: str, checkpoint: str | None = None, apply_deletes: bool = False) -> DataFrame:
@@ -179,13 +178,9 @@ def replicated_table(spark: SparkSession, spec: TableSpec, warehouse: str, check
     versions = replicated_versions(spark, spec, warehouse, checkpoint)
     if not apply_deletes:
         return latest_view(versions, spec)
-    last = committed_batch(spark, checkpoint) if checkpoint else None
-    try:
-        markers = spark.read.schema("id string, partition int, offset bigint, batch_id bigint").parquet(deletes_dir(warehouse, spec))
-        if last is not None:
-            markers = markers.where(F.col("batch_id") <= last)
-    except AnalysisException:
-        markers = spark.createDataFrame([], "id string, partition int, offset bigint")  # no delete stored yet
+    schema = "id string, partition int, offset bigint, run string, batch_id bigint"
+    markers = read_or_none(lambda: spark.read.schema(schema).parquet(deletes_dir(warehouse, spec)))
+    markers = spark.createDataFrame([], schema) if markers is None else committed_only(spark, markers, checkpoint)
     return latest_rows_after_deletes(versions, markers.select("id", "partition", "offset"), list(spec.replace_key), spec.column_names)
 
 
