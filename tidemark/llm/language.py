@@ -3,7 +3,7 @@
 Filters of several widths slide over the UTF-8 bytes of a window, each filter keeps its strongest response in the
 window, and a softmax layer turns these into languages. As the input is one-hot bytes, a filter is a table
 with one row per byte value and offset. A document is cut into windows of fixed length, all of them are scored,
-and their probabilities are averaged by the bytes they hold.
+and their probabilities are averaged by the bytes they hold and by how certain they are.
 """
 
 from __future__ import annotations
@@ -60,6 +60,14 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
+def certainty(probabilities: np.ndarray) -> np.ndarray:
+    """Near 1 for a window that is clearly in one language, near 0 for one that says nothing (a word over and over)."""
+    if probabilities.shape[1] == 1:
+        return np.ones(len(probabilities))
+    entropy = -(probabilities * np.log(probabilities + 1e-12)).sum(1) / np.log(probabilities.shape[1])
+    return np.maximum(1 - entropy, 1e-3)
+
+
 def windows_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased bytes of a text as rows of one window each, the last one filled with spaces; bytes in each."""
     data = text.lower().encode("utf-8", "replace")
@@ -130,12 +138,14 @@ def identify(docs: DataFrame, net: ByteNetwork | None, carry: Sequence[str] = ("
     def predict(text: str | None) -> tuple[str, float]:
         if net is None or not text or not LETTER.search(text):
             return UNDETERMINED, 0.0
-        total, size = np.zeros(len(net.languages)), 0
+        total, size = np.zeros(len(net.languages)), 0.0
         for start in range(0, len(text), WINDOW * BLOCK_WINDOWS):
             windows, held = windows_of(text[start : start + WINDOW * BLOCK_WINDOWS])
             for at in range(0, len(windows), 64):
-                total += held[at : at + 64] @ net.probabilities(windows[at : at + 64])
-            size += held.sum()
+                found = net.probabilities(windows[at : at + 64])
+                weight = held[at : at + 64] * certainty(found)
+                total += weight @ found
+                size += weight.sum()
         best = int(total.argmax())
         return net.languages[best], float(min(1.0, total[best] / size))
 
