@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_paths import json_path_string
 from tidemark.functions.timestamps import parse_timestamp_lenient, parse_timestamp_strict, utc_month
+from tidemark.operators.constraints import check_column_formats
 from tidemark.operators.envelope import MESSAGE_SCHEMA, decode_rows, deletes, parse_changes
 from tidemark.operators.latest import latest_rows, latest_rows_after_deletes
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS
@@ -61,6 +63,38 @@ def test_outcomes(spark):
     ]
 
 
+def test_only_whole_valid_json_objects_count(spark):
+    good = event(account("a"), op="d")
+    broken = [good + " trailing", good + "," + good, good + "]", good + "]}", good.replace('"', "'"), '{"payload":{"op":"d","after":{"balance":NaN}}}', "null", "5"]
+    broken.append(good.encode()[:-3] + b"\xff" + good.encode()[-3:])
+    parsed = parse_changes(msgs(spark, [(text, "a") for text in broken]))
+    assert {(r.outcome, r.op, r.source_table) for r in parsed.collect()} == {("malformed", None, None)}
+    badly_typed = '{"payload":{"op":"c","source":3,"after":{"id":"a","balance":{"x":1}}}}'
+    assert outcomes(spark, [(" " + good + "\n", "a"), (badly_typed, "a"), ('{"payload":5}', "a"), ("{}", "a")]) == ["deleted", "accepted", "no_after", "no_payload"]
+
+
+def test_numbers_keep_their_digits(spark):
+    text = '{"payload":{"op":"c","after":{"id":"1, 2: 3","s":"\\"7\\" 8.50","n":10.10,"long":123456789012345.6789,"e":-1.50E+3,"list":[1.50,true]}}}'
+    row = spark.createDataFrame([(text,)], "t string").select(*[json_path_string(F.col("t"), "payload", "after", k).alias(k) for k in ("id", "s", "n", "long", "e", "list", "none")]).first()
+    assert (row.id, row.s, row.n, row.long, row.e, row.none) == ("1, 2: 3", '"7" 8.50', "10.10", "123456789012345.6789", "-1.50E+3", None)
+    assert json.loads(row.list) == [1.5, True]
+    after = parse_changes(msgs(spark, [(text, "a")]), after_as_text=True).first().after
+    assert json.loads(after, parse_float=Decimal) == json.loads(text, parse_float=Decimal)["payload"]["after"]
+
+
+def test_money_sent_as_text_is_no_money(spark):
+    items = [(event(account(i, balance=b)), i) for i, b in (("a", "12.5"), ("b", "abc"), ("c", 12.5), ("d", 1e20), ("e", None))]
+    rows = decode_rows(parse_changes(msgs(spark, items)), BANK_ACCOUNTS).orderBy("id").collect()
+    assert [r.balance for r in rows] == [None, None, Decimal("12.5000"), None, None]
+    assert [r.money_raw for r in rows] == [None, None, None, "1e+20", None]
+
+
+def test_one_format_violation_per_id_column_and_rule(spark):
+    items = [(event(account("a", reg=f"2025-01-0{day}T00:00:00Z", bank_id=bank, balance="abc")), "a") for day, bank in ((1, "22"), (2, "1"), (3, "00104"))]
+    found = check_column_formats(decode_rows(parse_changes(msgs(spark, items)), BANK_ACCOUNTS), BANK_ACCOUNTS).where("rule <> 'uuid'").collect()
+    assert [tuple(r) for r in found] == [("bank_accounts", "a", "bank_id", "bank_id_width", "1")]
+
+
 def test_latest_image_wins_by_offset_not_time(spark):
     items = [
         (event(account("a", balance=1, upd="2025-03-01T00:00:00Z"), op="c"), "a"),

@@ -38,7 +38,10 @@ def check_amount_non_negative(transactions: DataFrame) -> DataFrame:
 
 
 def check_column_formats(table: DataFrame, spec: TableSpec) -> DataFrame:
-    """(table_name, id, column_name, rule, value) for malformed ids, wrong code widths and money out of range."""
+    """(table_name, id, column_name, rule, value) for malformed ids, wrong code widths and money out of range.
+
+    Rows of one id that break the same rule give one row, with the smallest of their values.
+    """
     checks = []
     for c in spec.uuid_columns:
         checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).rlike(UUID_PATTERN), F.struct(F.lit(c).alias("column_name"), F.lit("uuid").alias("rule"), F.col(c).alias("value"))))
@@ -49,7 +52,8 @@ def check_column_formats(table: DataFrame, spec: TableSpec) -> DataFrame:
         m = spec.money_column
         checks.append(F.when(F.col(m).isNull() & F.col("money_raw").isNotNull(), F.struct(F.lit(m).alias("column_name"), F.lit("money_range").alias("rule"), F.col("money_raw").alias("value"))))
     found = table.select("id", F.explode(F.array_compact(F.array(*checks))).alias("v"))
-    return found.select(F.lit(spec.name).alias("table_name"), "id", "v.column_name", "v.rule", "v.value").distinct()
+    found = found.groupBy("id", "v.column_name", "v.rule").agg(F.min("v.value").alias("value"))
+    return found.select(F.lit(spec.name).alias("table_name"), "id", "column_name", "rule", "value")
 
 
 def check_unique_keys(table: DataFrame, table_name: str, key: str) -> DataFrame:

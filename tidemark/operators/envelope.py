@@ -5,7 +5,7 @@ JSON ``{"payload": {"before", "after", "source", "op", "ts_ms"}}``. Every messag
 outcome:
 
 * ``tombstone``  - the value is null (the broker's marker after a delete);
-* ``malformed``  - empty text, invalid UTF-8, unparsable JSON, or JSON that is not an object;
+* ``malformed``  - empty text, invalid UTF-8, text that is not valid JSON as a whole, or not an object;
 * ``no_payload`` - an object without a ``payload`` key;
 * ``deleted``    - ``payload.op`` is ``'d'``;
 * ``no_after``   - otherwise, when the payload or its after-image is null or absent;
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json_paths import json_path_string
+from tidemark.functions.json_paths import is_json_number, json_path_string, parse_object
 from tidemark.functions.timestamps import parse_timestamp_lenient, utc_month
 from tidemark.specs import ALL_SPECS, TableSpec, envelope_after_fields
 
@@ -70,17 +70,35 @@ def envelope_schema(after_as_text: bool = False) -> T.StructType:
 
 
 def _money_raw(text: Column, after: Column) -> Column:
-    """Source text of a money field that did not fit decimal(19,4) (null when it did or is absent)."""
+    """Source text of a money number that did not fit decimal(19,4) (null when it did or there is no number)."""
     branches = None
     for spec in ALL_SPECS:
         if spec.money_column is None:
             continue
         cond = (F.col("topic") == spec.topic) & after[spec.money_column].isNull()
-        raw = json_path_string(text, "payload", "after", spec.money_column)
+        path = ("payload", "after", spec.money_column)
+        raw = F.when(is_json_number(text, *path), json_path_string(text, *path))
         branches = F.when(cond, raw) if branches is None else branches.when(cond, raw)
     return F.when(after.isNotNull(), branches)
 
 
+def _without_money_texts(text: Column, after: Column) -> Column:
+    """The after-image with money only where the message has a number; a text such as "12.5" is none.
+
+    The parser reads both alike. Few messages have a text there, and only those are looked at again.
+    """
+    for column in [spec.money_column for spec in ALL_SPECS if spec.money_column]:
+        suspect = text.rlike(f'"{column}"\\s*:\\s*"')
+        number = ~suspect | is_json_number(text, "payload", "after", column)
+        after = after.withField(column, F.when(number, after[column]))
+    return after
+
+
+def _exact_after_text(text: Column) -> Column:
+    """The after-image as compact JSON with all digits of its numbers."""
+    return F.to_json(F.try_variant_get(F.try_parse_json(text), "$.payload.after", "variant"))
+
+
 def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame:
     """One row per input message with its outcome and parsed envelope fields.
 
@@ -89,7 +107,7 @@ def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame
     ``after_as_text``), money_raw, raw (the text of rejected messages only).
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, envelope_schema(after_as_text))
+    parsed = parse_object(text, envelope_schema(after_as_text))
     # The parse sits behind a generator so later filters on its fields cannot be pushed below
     # it and evaluate the JSON a second time.
     staged = messages.select(
@@ -107,17 +125,21 @@ def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame
     keys = F.json_object_keys(F.col("_text"))
     outcome = (
         F.when(F.col("_text").isNull(), F.lit("tombstone"))
-        .when(~F.is_valid_utf8(F.col("_text")), F.lit("malformed"))
+        .when(j.isNull(), F.lit("malformed"))
         .when(
             payload.isNotNull(),
             F.when(op.eqNullSafe("d"), F.lit("deleted"))
             .when(payload["after"].isNull(), F.lit("no_after"))
             .otherwise(F.lit("accepted")),
         )
-        .when(keys.isNull(), F.lit("malformed"))
         .when(F.array_contains(keys, "payload"), F.lit("no_after"))
         .otherwise(F.lit("no_payload"))
     )
+    if after_as_text:
+        # Texts with a repeated key have no exact form; the parser's own text stands in for them.
+        after = F.when(payload["after"].isNotNull(), F.coalesce(_exact_after_text(F.col("_text")), payload["after"]))
+    else:
+        after = _without_money_texts(F.col("_text"), payload["after"])
     classified = staged.select(
         "key",
         "topic",
@@ -132,7 +154,7 @@ def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame
         payload["source"]["schema"].alias("source_schema"),
         payload["source"]["table"].alias("source_table"),
         payload["source"]["ts_ms"].alias("source_ts_ms"),
-        payload["after"].alias("after"),
+        after.alias("after"),
     )
     key_id = json_path_string(F.col("key").cast("string"), "id")
     money = F.lit(None).cast("string") if after_as_text else _money_raw(F.col("_text"), F.col("after"))

@@ -155,12 +155,12 @@ def parse_timestamp_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def money_to_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct money number text in the messages and its decimal(19,4) value (null beyond 15 integer digits)."""
-    from tidemark.functions.json_paths import json_path_string
+    from tidemark.functions.json_paths import is_json_number, path_in_valid_json
 
     m = messages(spark, tables_dir, [TRANSACTIONS.topic, BANK_ACCOUNTS.topic]).where(F.col("value").isNotNull())
-    m = m.where(F.json_object_keys(F.col("value").cast("string")).isNotNull())
     t = F.col("value").cast("string")
-    raw = F.when(F.col("topic") == TRANSACTIONS.topic, json_path_string(t, "payload", "after", "amount")).otherwise(json_path_string(t, "payload", "after", "balance"))
+    number = lambda column: F.when(is_json_number(t, "payload", "after", column), path_in_valid_json(t, "payload", "after", column))
+    raw = F.when(F.col("topic") == TRANSACTIONS.topic, number("amount")).otherwise(number("balance"))
     texts = m.select(raw.alias("raw")).where(F.col("raw").isNotNull()).distinct()
     # Parse the text as a JSON number into decimal(19,4): half-up rounding, exponents read, overflow null.
     return texts.select("raw", F.from_json(F.concat(F.lit('{"v":'), F.col("raw"), F.lit("}")), "v decimal(19,4)")["v"].alias("amount"))

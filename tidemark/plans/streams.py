@@ -35,10 +35,10 @@ from tidemark.streaming.replication import (
 BATCH_LIMIT = 10_000
 
 
-def land_topic_dump(spark: SparkSession, tables_dir: str, work: str, max_records_per_file: int = BATCH_LIMIT) -> str:
-    """Archive the message dump to ``work``/landing in files of at most ``max_records_per_file`` rows."""
+def land_topic_dump(spark: SparkSession, tables_dir: str, work: str, topics: list[str], max_records_per_file: int = BATCH_LIMIT) -> str:
+    """Archive the dump of these topics to ``work``/landing in files of at most ``max_records_per_file`` rows."""
     landing = f"{work}/landing"
-    land_messages(messages(spark, tables_dir), landing, max_records_per_file)
+    land_messages(messages(spark, tables_dir, topics), landing, max_records_per_file)
     return landing
 
 
@@ -49,7 +49,7 @@ def replicate_tables(spark: SparkSession, tables_dir: str, specs: tuple[TableSpe
     not roll back the others' committed batches.
     """
     work = scratch_dir(spark, "replicate")
-    landing = land_topic_dump(spark, tables_dir, work)
+    landing = land_topic_dump(spark, tables_dir, work, [spec.topic for spec in specs])
     warehouse, checkpoints, queries = f"{work}/warehouse", {}, []
     for spec in specs:
         checkpoints[spec.name] = f"{work}/checkpoints/{spec.name}"
@@ -127,7 +127,7 @@ def stream_bounded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_stream_source(spark: SparkSession, tables_dir: str, topic: str = BANK_ACCOUNTS.topic) -> DataFrame:
     """Subscribe to one topic from the earliest position; its messages once each, as stored."""
     work = scratch_dir(spark, "subscribe")
-    landing = land_topic_dump(spark, tables_dir, work)
+    landing = land_topic_dump(spark, tables_dir, work, [topic])
     stream = read_message_stream(spark, landing, [topic])
     # The file sink keeps a commit log, so readers see only committed micro-batches.
     q = stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/out")
@@ -138,7 +138,7 @@ def change_stream_source(spark: SparkSession, tables_dir: str, topic: str = BANK
 def stream_daily_transaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day transaction counts and totals maintained batch by batch from the transaction stream."""
     work = scratch_dir(spark, "daily-totals")
-    landing = land_topic_dump(spark, tables_dir, work)
+    landing = land_topic_dump(spark, tables_dir, work, [TRANSACTIONS.topic])
     warehouse = f"{work}/warehouse"
     stream = read_message_stream(spark, landing, [TRANSACTIONS.topic], 1)
     q = stream.writeStream.foreachBatch(aggregates.daily_totals_sink(warehouse)).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
@@ -149,7 +149,7 @@ def stream_daily_transaction_totals(spark: SparkSession, tables_dir: str) -> Dat
 def stream_overdraft_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first negative-balance image of each account, kept in per-account streaming state."""
     work = scratch_dir(spark, "overdraft")
-    landing = land_topic_dump(spark, tables_dir, work)
+    landing = land_topic_dump(spark, tables_dir, work, [BANK_ACCOUNTS.topic])
     stream = read_message_stream(spark, landing, [BANK_ACCOUNTS.topic], 1)
     accounts = decode_rows(parse_changes(stream), BANK_ACCOUNTS)
     alerts = aggregates.overdraft_alerts(accounts)
