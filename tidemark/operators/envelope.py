@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json_paths import is_json_number, json_path_string, parse_object
+from tidemark.functions.json_paths import is_json_number, json_path_string, only_object, read_objects
 from tidemark.functions.timestamps import parse_timestamp_lenient, utc_month
 from tidemark.specs import ALL_SPECS, TableSpec, envelope_after_fields
 
@@ -87,9 +87,10 @@ def _without_money_texts(text: Column, after: Column) -> Column:
 
     The parser reads both alike. Few messages have a text there, and only those are looked at again.
     """
-    for column in [spec.money_column for spec in ALL_SPECS if spec.money_column]:
-        suspect = text.rlike(f'"{column}"\\s*:\\s*"')
-        number = ~suspect | is_json_number(text, "payload", "after", column)
+    columns = [spec.money_column for spec in ALL_SPECS if spec.money_column]
+    suspect = text.rlike(f'"(?:{"|".join(columns)})"\\s*:\\s*"')
+    for column in columns:
+        number = F.when(suspect, is_json_number(text, "payload", "after", column)).otherwise(True)
         after = after.withField(column, F.when(number, after[column]))
     return after
 
@@ -107,7 +108,7 @@ def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame
     ``after_as_text``), money_raw, raw (the text of rejected messages only).
     """
     text = F.col("value").cast("string")
-    parsed = parse_object(text, envelope_schema(after_as_text))
+    parsed = read_objects(text, envelope_schema(after_as_text))
     # The parse sits behind a generator so later filters on its fields cannot be pushed below
     # it and evaluate the JSON a second time.
     staged = messages.select(
@@ -117,9 +118,9 @@ def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame
         "offset",
         "timestamp",
         text.alias("_text"),
-        F.inline(F.array(F.struct(parsed.alias("_j")))),
+        F.inline(F.array(F.struct(parsed.alias("_objects")))),
     )
-    j = F.col("_j")
+    j = only_object(F.col("_objects"))
     payload = j["payload"]
     op = payload["op"]
     keys = F.json_object_keys(F.col("_text"))

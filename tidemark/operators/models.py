@@ -17,27 +17,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import seeded_uniform
-from tidemark.functions.timestamps import utc_month
+from tidemark.functions.timestamps import utc_date, utc_month
 from tidemark.operators.reports import successful, transfer_legs
 
 
-def account_behaviour(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account: volume sent and received, transfers, distinct counterparties, active months, balance."""
+def customer_behaviour(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per user, over all their accounts: volume sent and received, transfers, distinct counterparty accounts, active months, balance.
+
+    Transfers are summed per account and month before the owner is looked up, so a busy account joins with a few rows.
+    Accounts without an owner belong to no customer and are left out.
+    """
     t = successful(transactions)
-    legs = transfer_legs(t).where(F.col("account_id").isNotNull())
-    activity = legs.groupBy("account_id").agg(
+    owned = accounts.where(F.col("id").isNotNull() & F.col("user_id").isNotNull()).select(F.col("id").alias("account_id"), "user_id", "balance")
+    monthly = transfer_legs(t).groupBy("account_id", utc_month(F.col("transaction_dt")).alias("month")).agg(
+        F.sum("sent").alias("sent"), F.sum("received").alias("received"), F.count(F.lit(1)).alias("transfers")
+    )
+    activity = monthly.join(owned, "account_id").groupBy("user_id").agg(
         F.coalesce(F.sum("sent"), F.lit(0)).cast("double").alias("sent"),
         F.coalesce(F.sum("received"), F.lit(0)).cast("double").alias("received"),
-        F.count(F.lit(1)).alias("transfers"),
-        F.count_distinct(utc_month(F.col("transaction_dt"))).alias("active_months"),
+        F.sum("transfers").alias("transfers"),
+        F.count_distinct("month").alias("active_months"),
     )
     pairs = t.select(F.col("originator").alias("account_id"), F.col("beneficiary").alias("other")).unionByName(
         t.select(F.col("beneficiary").alias("account_id"), F.col("originator").alias("other"))
     )
-    partners = pairs.where(F.col("account_id").isNotNull() & F.col("other").isNotNull() & (F.col("account_id") != F.col("other"))).distinct()
-    partners = partners.groupBy("account_id").agg(F.count(F.lit(1)).alias("counterparties"))
-    bal = accounts.where(F.col("id").isNotNull()).select(F.col("id").alias("account_id"), F.col("balance").cast("double").alias("balance"))
-    f = bal.join(activity, "account_id", "full_outer").join(partners, "account_id", "left")
+    partners = pairs.where(F.col("account_id") != F.col("other")).distinct().join(owned, "account_id").select("user_id", "other").distinct()
+    partners = partners.groupBy("user_id").agg(F.count(F.lit(1)).alias("counterparties"))
+    f = owned.groupBy("user_id").agg(F.sum("balance").cast("double").alias("balance")).join(activity, "user_id", "left").join(partners, "user_id", "left")
     return f.na.fill(0.0, ["sent", "received", "balance"]).na.fill(0, ["transfers", "active_months", "counterparties"])
 
 
@@ -45,8 +51,8 @@ _SEGMENT_FEATURES = ["sent", "received", "transfers", "counterparties", "active_
 
 
 def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """K-means segments on log-scaled, standardised behaviour features; adds segment and distance rank."""
-    logged = features.select("account_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_l_{c}") for c in _SEGMENT_FEATURES], *_SEGMENT_FEATURES)
+    """K-means segments on log-scaled, standardised behaviour features; one row per user with the segment."""
+    logged = features.select("user_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_l_{c}") for c in _SEGMENT_FEATURES], *_SEGMENT_FEATURES)
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"_l_{c}" for c in _SEGMENT_FEATURES], outputCol="_raw"),
@@ -55,54 +61,67 @@ def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
         ]
     )
     model = pipe.fit(logged)
-    return model.transform(logged).select("account_id", F.col("segment").cast("int"), *_SEGMENT_FEATURES)
+    return model.transform(logged).select("user_id", F.col("segment").cast("int"), *_SEGMENT_FEATURES)
+
 
+def daily_history(transactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per account and UTC day: transfers sent, those that failed, transfers received, and the closing balance if it changed."""
+    day = utc_date(F.col("transaction_dt")).alias("day")
+    failed = F.count(F.when(F.col("status") == "FAILED", 1)).alias("failed")
+    sent = transactions.groupBy(F.col("originator").alias("account_id"), day).agg(F.count(F.lit(1)).alias("sent"), failed)
+    received = transactions.groupBy(F.col("beneficiary").alias("account_id"), day).agg(F.count(F.lit(1)).alias("received"))
+    closing = F.max_by(F.col("balance").cast("double"), F.struct("offset", "partition")).alias("balance")
+    balances = versions.groupBy(F.col("id").alias("account_id"), utc_date(F.col("update_dt")).alias("day")).agg(closing)
+    return sent.unionByName(received, True).unionByName(balances, True).where(F.col("account_id").isNotNull() & F.col("day").isNotNull())
 
-def transfer_features(transactions: DataFrame, accounts: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """Per transfer: log amount, UTC hour and weekday, and the originator's history before its day.
 
-    History (prior transfers and their failure share) is cumulated per originator over days:
-    daily counts first, then a running sum over each originator's days, so even an account in
-    a third of all transfers contributes one row per day to the ordered pass. ``requests``
-    (id, originator, beneficiary, amount, transaction_dt) are scored with the same history.
+def history_before(history: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each asked (account_id, day), what ``daily_history`` holds of strictly earlier days.
+
+    Each account has one row per day in the ordered pass, however many transfers it has.
     """
-    t = transactions.where(F.col("transaction_dt").isNotNull() & F.col("originator").isNotNull())
-    day = F.to_date(F.col("transaction_dt"))
-    daily = t.groupBy("originator", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("status") == "FAILED", 1)).alias("_f")
+    days = history.unionByName(asked.distinct().withColumn("asked", F.lit(True)), True).groupBy("account_id", "day").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sent", "failed", "received")], F.max("balance").alias("balance"), F.max("asked").alias("asked")
     )
-    w = Window.partitionBy("originator").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = daily.select("originator", "day", F.sum("_n").over(w).alias("_cn"), F.sum("_f").over(w).alias("_cf"))
-    rows = t.select("id", "originator", "beneficiary", "amount", "transaction_dt", "status")
-    if requests is not None:
-        rows = rows.unionByName(requests.select("id", "originator", "beneficiary", "amount", "transaction_dt", F.lit(None).cast("string").alias("status")))
-    rows = rows.withColumn("day", F.to_date(F.col("transaction_dt")))
-    # As-of match on (originator, day): the running totals of the latest activity day strictly
-    # before each queried day. Both sides hold at most one row per originator and day.
-    queried = rows.select("originator", "day").distinct().select("originator", "day", F.lit(0).alias("_kind"), F.lit(None).cast("struct<_cn:bigint,_cf:bigint>").alias("_h"))
-    marks = cum.select("originator", "day", F.lit(1).alias("_kind"), F.struct("_cn", "_cf").alias("_h")).unionByName(queried)
-    before = Window.partitionBy("originator").orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    asof = marks.select("originator", "day", "_kind", F.last("_h", ignorenulls=True).over(before).alias("_prior")).where(F.col("_kind") == 0)
-    hist = rows.join(asof.select("originator", "day", F.col("_prior").alias("_h")), ["originator", "day"], "left")
-    bal = accounts.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_acct")).agg(F.max("balance").cast("double").alias("orig_balance"))
-    j = hist.join(bal, hist["originator"] == bal["_acct"], "left")
-    prior = F.coalesce(F.col("_h._cn"), F.lit(0)).cast("double")
-    prior_failed = F.coalesce(F.col("_h._cf"), F.lit(0)).cast("double")
-    return j.select(
+    earlier = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    totals = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("double").alias(c) for c in ("sent", "failed", "received")]
+    return days.select("account_id", "day", "asked", *totals, F.last("balance", True).over(earlier).alias("balance")).where("asked").drop("asked")
+
+
+def transfer_features(transactions: DataFrame, versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per transfer: log amount, UTC hour and weekday, and what was known of both accounts before its day.
+
+    ``versions`` are the account images with their offsets; ``requests`` (id, originator, beneficiary, amount,
+    transaction_dt) are scored with the same history as past transfers. ``is_request`` tells them apart.
+    """
+    columns = ["id", "originator", "beneficiary", "amount", "transaction_dt"]
+    rows = transactions.select(*columns, "status", F.lit(False).alias("is_request")).unionByName(requests.select(*columns, F.lit(True).alias("is_request")), True)
+    rows = rows.withColumn("day", utc_date(F.col("transaction_dt")))
+    history = daily_history(transactions, versions)
+    asked = rows.select(F.col("originator").alias("account_id"), "day").unionByName(rows.select(F.col("beneficiary").alias("account_id"), "day"))
+    known = history_before(history, asked.where(F.col("account_id").isNotNull() & F.col("day").isNotNull()))
+    for side, prefix in (("originator", "orig"), ("beneficiary", "benef")):
+        rows = rows.join(known.select(F.col("account_id").alias(side), "day", *[F.col(c).alias(f"_{prefix}_{c}") for c in ("sent", "failed", "received", "balance")]), [side, "day"], "left")
+    number = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    log = lambda c: F.log1p(F.greatest(number(c), F.lit(0.0)))
+    instant = F.coalesce(F.col("transaction_dt"), F.lit(0).cast("timestamp"))
+    return rows.select(
         "id",
-        "transaction_dt",
+        "is_request",
         "status",
-        F.log1p(F.greatest(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
-        F.hour(F.col("transaction_dt")).cast("double").alias("hour"),
-        F.dayofweek(F.col("transaction_dt")).cast("double").alias("weekday"),
-        F.log1p(prior).alias("orig_prior"),
-        ((prior_failed + 1.0) / (prior + 2.0)).alias("orig_fail_rate"),
-        F.log1p(F.greatest(F.coalesce(F.col("orig_balance"), F.lit(0.0)), F.lit(0.0))).alias("orig_log_balance"),
-        (F.col("originator") == F.col("beneficiary")).cast("double").alias("self_transfer"),
+        log("amount").alias("log_amount"),
+        F.pmod(F.floor(F.unix_micros(instant) / 3_600_000_000), F.lit(24)).cast("double").alias("hour"),
+        F.dayofweek(utc_date(instant)).cast("double").alias("weekday"),
+        log("_orig_sent").alias("orig_prior"),
+        ((number("_orig_failed") + 1.0) / (number("_orig_sent") + 2.0)).alias("orig_fail_rate"),
+        log("_orig_balance").alias("orig_log_balance"),
+        log("_benef_received").alias("benef_prior"),
+        log("_benef_balance").alias("benef_log_balance"),
+        F.coalesce(F.col("originator") == F.col("beneficiary"), F.lit(False)).cast("double").alias("self_transfer"),
     )
 
 
-RISK_FEATURES = ["log_amount", "hour", "weekday", "orig_prior", "orig_fail_rate", "orig_log_balance", "self_transfer"]
+RISK_FEATURES = ["log_amount", "hour", "weekday", "orig_prior", "orig_fail_rate", "orig_log_balance", "benef_prior", "benef_log_balance", "self_transfer"]
 
 
 def train_failure_model(features: DataFrame, seed: int = 7, holdout: float = 0.2):
@@ -127,8 +146,8 @@ def score_failure(model, features: DataFrame) -> DataFrame:
     return scored.select("*", vector_to_array(F.col("probability"))[1].alias("p_failed"))
 
 
-def monthly_account_states(versions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per account and UTC month of activity: status and balance at month end and the month's activity.
+def monthly_account_states(versions: DataFrame, transactions: DataFrame, last_month: int) -> DataFrame:
+    """Per account and UTC month, from its first image to ``last_month``: status and balance at month end and the month's activity.
 
     Month-end state is the last image (highest offset) updated in that month, carried forward
     over months without images; rows per account are months, so the ordered pass is short.
@@ -143,7 +162,11 @@ def monthly_account_states(versions: DataFrame, transactions: DataFrame) -> Data
         F.coalesce(F.sum("sent"), F.lit(0)).cast("double").alias("sent"),
         F.coalesce(F.sum("received"), F.lit(0)).cast("double").alias("received"),
     )
-    m = last.join(act, ["id", "month"], "full_outer")
+    count = lambda month: F.floor(month / 100) * 12 + month % 100 - 1  # months since year 0
+    spans = last.groupBy("id").agg(F.min("month").alias("first"))
+    months = spans.select("id", F.explode(F.sequence(count(F.col("first")), count(F.lit(last_month)))).alias("_m"))
+    months = months.select("id", (F.floor(F.col("_m") / 12) * 100 + F.col("_m") % 12 + 1).cast("int").alias("month"))
+    m = months.join(last, ["id", "month"], "left").join(act, ["id", "month"], "left")
     w = Window.partitionBy("id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return m.select(
         "id",
@@ -184,7 +207,7 @@ def block_training_rows(states: DataFrame) -> DataFrame:
 
 
 def predict_blocking(rows: DataFrame, score_month: int, seed: int = 7) -> DataFrame:
-    """Train on months before ``score_month``; score accounts active in ``score_month`` (p_block)."""
+    """Train on months before ``score_month``; score every account that is ACTIVE in ``score_month`` (p_block)."""
     train = rows.where(F.col("month") < score_month)
     score = rows.where(F.col("month") == score_month)
     positives = train.where(F.col("label") == 1.0).limit(1).count()

@@ -31,6 +31,14 @@ def _version_columns(spec: TableSpec) -> str:
     return ", ".join(cols)
 
 
+def _drop_declaration(spark: SparkSession, name: str) -> None:
+    """Make room for a new declaration. Files of an external table stay; a managed table would lose its rows, so it is an error."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table with rows of its own; rename it first")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:
     """Declare the namespaces and the tables of this warehouse, in place of any other's; returns the qualified names."""
     for ns in NAMESPACES:
@@ -38,7 +46,7 @@ def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:
     names = []
     for spec in ALL_SPECS:
         name = f"warehouse.{spec.name}_versions"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: only its declaration goes
+        _drop_declaration(spark, name)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_version_columns(spec)}) USING parquet "
             f"PARTITIONED BY (month, run, batch_id) LOCATION '{warehouse.rstrip('/')}/{spec.name}'"
@@ -47,7 +55,7 @@ def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:
         names.append(name)
     for dim, cols in DIMENSIONS.items():
         name = f"warehouse.{dim}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _drop_declaration(spark, name)
         cols_sql = ", ".join(f"`{c}` {t}" for c, t in cols)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols_sql}) USING parquet LOCATION '{warehouse.rstrip('/')}/{dim}'")
         names.append(name)

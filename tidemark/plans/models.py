@@ -1,4 +1,7 @@
-"""Model-backed jobs: customer segments, transfer failure risk and account blocking risk."""
+"""Model-backed jobs: customer segments, transfer failure risk and account blocking risk.
+
+Features are stored once before a model is fitted, as fitting reads them many times.
+"""
 
 from __future__ import annotations
 
@@ -10,14 +13,21 @@ from tidemark.operators import models
 from tidemark.operators.envelope import distinct_messages
 from tidemark.plans.common import decoded, table_path
 from tidemark.plans.replication import current_table
+from tidemark.session import shared_dir
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS
 
 
+def _account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    images = decoded(spark, tables_dir, BANK_ACCOUNTS).select("id", "status", "balance", "update_dt", "partition", "offset")
+    return distinct_messages(images, ("partition", "offset"))
+
+
 def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """K-means segments of accounts by transfer volume, frequency, counterparties and balance."""
+    """K-means segments of customers by transfer volume, frequency, counterparties and balance over all their accounts."""
+    shared_dir(spark)
     tx = current_table(spark, tables_dir, TRANSACTIONS)
     accounts = current_table(spark, tables_dir, BANK_ACCOUNTS, ["id"])
-    return models.customer_segments(models.account_behaviour(tx, accounts), k=k)
+    return models.customer_segments(models.customer_behaviour(tx, accounts).checkpoint(), k=k)
 
 
 def failed_transfer_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,26 +36,24 @@ def failed_transfer_risk_model(spark: SparkSession, tables_dir: str) -> DataFram
     Returns one row per distinct request with its failure probability and the model's AUC on
     a held-out fifth of the replicated transfers.
     """
+    shared_dir(spark)
     tx = current_table(spark, tables_dir, TRANSACTIONS)
-    accounts = current_table(spark, tables_dir, BANK_ACCOUNTS, ["id"])
     requests = spark.read.parquet(table_path(tables_dir, "transfer_requests")).dropDuplicates(["request_id"])
-    req = requests.select(F.concat(F.lit("request-"), F.col("request_id").cast("string")).alias("id"), "originator", "beneficiary", "amount", F.col("requested_dt").alias("transaction_dt"))
-    feats = models.transfer_features(tx, accounts, req)
-    model, auc = models.train_failure_model(feats.where(~F.col("id").startswith("request-")))
-    scored = models.score_failure(model, feats.where(F.col("id").startswith("request-")))
-    out = scored.select(F.regexp_extract("id", r"^request-(.*)$", 1).cast("long").alias("request_id"), "p_failed")
-    return out.join(requests.select("request_id", "originator", "beneficiary", "amount"), "request_id").select(
+    req = requests.select(F.col("request_id").cast("string").alias("id"), "originator", "beneficiary", "amount", F.col("requested_dt").alias("transaction_dt"))
+    feats = models.transfer_features(tx, _account_versions(spark, tables_dir), req).checkpoint()
+    model, auc = models.train_failure_model(feats.where("not is_request"))
+    scored = models.score_failure(model, feats.where("is_request")).select(F.col("id").cast("long").alias("request_id"), "p_failed")
+    return scored.join(requests.select("request_id", "originator", "beneficiary", "amount"), "request_id").select(
         "request_id", "originator", "beneficiary", "amount", "p_failed", F.lit(auc).cast("double").alias("heldout_auc")
     )
 
 
 def account_block_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each account active in the latest month is BLOCKED or TERMINATED the month after."""
-    versions = distinct_messages(decoded(spark, tables_dir, BANK_ACCOUNTS).select("id", "status", "balance", "update_dt", "partition", "offset"), ("partition", "offset"))
-    tx = current_table(spark, tables_dir, TRANSACTIONS)
-    states = models.monthly_account_states(versions, tx)
-    rows = models.block_training_rows(states)
+    """Probability that each account that is ACTIVE at the end of the latest month is BLOCKED or TERMINATED the month after."""
+    shared_dir(spark)
+    versions = _account_versions(spark, tables_dir).checkpoint()
     last = versions.agg(F.max(utc_month(F.col("update_dt")))).first()[0]
     if last is None:
-        return rows.select("id", "month", F.lit(0.0).alias("p_block")).limit(0)
-    return models.predict_blocking(rows, int(last))
+        return versions.select("id", F.lit(0).alias("month"), F.lit(0.0).alias("p_block")).limit(0)
+    states = models.monthly_account_states(versions, current_table(spark, tables_dir, TRANSACTIONS), int(last))
+    return models.predict_blocking(models.block_training_rows(states).checkpoint(), int(last))
