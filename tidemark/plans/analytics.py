@@ -161,7 +161,8 @@ def money_to_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = F.col("value").cast("string")
     number = lambda column: F.when(is_json_number(t, "payload", "after", column), path_in_valid_json(t, "payload", "after", column))
     raw = F.when(F.col("topic") == TRANSACTIONS.topic, number("amount")).otherwise(number("balance"))
-    texts = m.select(raw.alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    # Behind a generator, so that the filter does not read the JSON a second time.
+    texts = m.select(F.explode(F.array(raw)).alias("raw")).where(F.col("raw").isNotNull()).distinct()
     # Parse the text as a JSON number into decimal(19,4): half-up rounding, exponents read, overflow null.
     return texts.select("raw", F.from_json(F.concat(F.lit('{"v":'), F.col("raw"), F.lit("}")), "v decimal(19,4)")["v"].alias("amount"))
 
