@@ -31,9 +31,11 @@ CUT = regex.compile(r"(?<=\S) (?=\S)")
 #: White space beside a space, where this does not hold.
 ODD_SPACES = re.compile(r"\s | \s|^ | $")
 BYTES = [bytes([b]) for b in range(256)]
-#: Encoded words that a Python worker remembers before it starts afresh, and rows per trie.
-REMEMBERED_WORDS = 600_000
-ROWS_PER_TRIE = 1000
+#: Encoded words that a Python worker remembers before it starts afresh, and rows encoded together.
+REMEMBERED_WORDS = 300_000
+ROWS_TOGETHER = 1000
+#: A trie takes many times the memory of its words. In sorted order, neighbours share their beginnings in small tries too.
+WORDS_PER_TRIE = 4000
 NEVER = 1 << 60
 
 
@@ -102,7 +104,7 @@ class PrefixEncoder:
             self.apart[left, right] = known
         return known
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode new words by one depth-first walk over their trie."""
         trie: dict = {}
         for word in words:
@@ -144,7 +146,9 @@ class PrefixEncoder:
         rows = [[self.chunks(part) if not i % 2 else part for i, part in enumerate(self.splitter.split(text))] for text in texts]
         new = {chunk for row in rows for chunks in row[::2] for chunk in chunks if chunk not in known}
         words_of = {chunk: WORD.findall(chunk) for chunk in new}
-        self.learn({word for words in words_of.values() for word in words if word not in known})
+        unknown = sorted({word for words in words_of.values() for word in words if word not in known})
+        for at in range(0, len(unknown), WORDS_PER_TRIE):
+            self.learn(unknown[at : at + WORDS_PER_TRIE])
         for chunk, words in words_of.items():
             if len(words) != 1:
                 known[chunk] = b"".join([known[word] for word in words])
@@ -178,8 +182,8 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_TRIE):
-                batch = whole.slice(at, ROWS_PER_TRIE)
+            for at in range(0, whole.num_rows, ROWS_TOGETHER):
+                batch = whole.slice(at, ROWS_TOGETHER)
                 ids = coder.encode([text.decode("utf-8", "replace") for text in texts(batch)])
                 decoded = [coder.decode(x).decode("utf-8", "replace") for x in ids]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])

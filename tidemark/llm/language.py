@@ -29,6 +29,8 @@ WINDOWS_PER_DOCUMENT = 8
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 BLOCK_WINDOWS = 2048
+#: Rows returned at a time, so that a Python worker does not hold a large batch twice.
+ROWS_TOGETHER = 1000
 
 
 @dataclass
@@ -150,11 +152,13 @@ def identify(docs: DataFrame, net: ByteNetwork | None, carry: Sequence[str] = ("
         return net.languages[best], float(min(1.0, total[best] / size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [predict(text.as_py()) for text in batch.column(0)]
-            langs, scores = pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], langs, scores], [*carry, "lang_pred", "score"])
-
-    carried = docs.select(*carry)
-    schema = StructType([*carried.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.select(F.col("text").alias("whole_text"), *carry).mapInArrow(run, schema)
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_TOGETHER):
+                batch = whole.slice(at, ROWS_TOGETHER)
+                found = [predict(text.as_py()) for text in batch.column(sent.index("text"))]
+                langs, scores = pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(carry)], langs, scores], [*carry, "lang_pred", "score"])
+
+    schema = StructType([*docs.select(*carry).schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    sent = [*carry] if "text" in carry else [*carry, "text"]
+    return docs.select(*sent).mapInArrow(run, schema)
