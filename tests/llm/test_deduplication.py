@@ -114,6 +114,16 @@ def test_near_duplicates(docs_of):
         assert got == groups(rows, width)
 
 
+def test_short_near_duplicates_at_the_limit(docs_of):
+    """Made-up texts of six words and the same without the last one: four of five shingles, exactly 80 %."""
+    rows = []
+    for i in range(400):
+        words = [f"p{i}w{j}" for j in range(6)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:5]))]
+    apart = [r.doc_id for r in near_duplicates(docs_of(rows), 2).collect() if r.component_id != r.doc_id // 2 * 2]
+    assert apart == []
+
+
 def test_given_documents(spark, small_tables, small_documents):
     rows = list(small_documents.items())
     digest = lambda found: [(*r[:3], sha(r[3])) for r in found]

@@ -27,8 +27,9 @@ from tidemark.session import shared_dir
 
 MINIMA, BANDS, BAND_ROWS, KEPT_BITS = 576, 38, 5, 4
 WORDS64 = MINIMA // 64
-#: Links need a similarity of 80 %. An estimate has a standard error below 0.018, so a link is missed below this very rarely.
-LEAST_PERCENT, LEAST_ESTIMATE = 80, 0.75
+#: Links need a similarity of 80 %. If the few shingles that differ never agree by chance, such a pair is estimated at 0.787
+#: on average with a standard error of 0.018, so about one in a million falls below the least estimate.
+LEAST_PERCENT, LEAST_ESTIMATE = 80, 0.70
 #: A side of a join is sent to all executors if it has no more rows (of an id) than this.
 BROADCAST_ROWS = 1_000_000
 _random = np.random.default_rng(7)
