@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from tests.test_envelope_edges import event, msgs
 from tests.test_replication import brute_rows, spark_rows
 from tidemark.plans import analytics, replication, streams
 from tidemark.session import scratch_dir
@@ -37,6 +38,15 @@ def test_bounded_batches(spark, folder):
     assert sum(r.messages for r in rows) == sum(1 for r in topic_rows if r["topic"] == BANK_ACCOUNTS.topic)
 
 
+def test_batches_without_accepted_messages_are_reported(spark):
+    """Made-up messages: a delete, a tombstone and a malformed text."""
+    work = scratch_dir(spark, "test-deletes")
+    messages = msgs(spark, [(event(None, op="d", before={"id": "a"}), "a"), (None, "a"), ("{bad", "b")])
+    messages.write.parquet(f"{work}/cdc_messages.parquet")
+    rows = streams.stream_bounded_batches(spark, work).collect()
+    assert rows and sum(r.messages for r in rows) == 3 and all(r.rows_written == 0 for r in rows)
+
+
 def test_restart_and_second_run_writes_nothing(spark, folder):
     work = scratch_dir(spark, "test-restart")
     dump = spark.read.parquet(f"{folder}/cdc_messages.parquet").where(F.col("topic") == BANK_ACCOUNTS.topic)

@@ -118,10 +118,10 @@ def stream_catch_up_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_bounded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replicate the account topic in micro-batches of at most 10,000 messages; one report row per written batch."""
+    """Replicate the account topic in micro-batches of at most 10,000 messages; one report row per batch that read any."""
     warehouse, _ = replicate_tables(spark, tables_dir, (BANK_ACCOUNTS,), max_files_per_trigger=1)
     r = batch_reports(spark, BANK_ACCOUNTS, warehouse)
-    return r.where((F.col("messages") > 0) & (F.col("rows_written") > 0)).select("batch_id", "messages", "rows_written")
+    return r.where("messages > 0").select("batch_id", "messages", "rows_written")
 
 
 def change_stream_source(spark: SparkSession, tables_dir: str, topic: str = BANK_ACCOUNTS.topic) -> DataFrame:
