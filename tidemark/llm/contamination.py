@@ -4,7 +4,8 @@ A test item is a few dozen words, a document may have thousands, so their sets o
 the item stands in the document word for word. Items are therefore partitioned by size, and a document is
 compared with each partition in windows of about its items' size: MinHash signatures of blocks of shingles, two
 neighbouring blocks a window. An item that shares a minimum with a window is a candidate, and the share of the
-item's shingles that the document holds is then counted exactly.
+item's shingles that the document holds is then counted exactly. Items of few shingles, which would often share no
+minimum with their window, are candidates wherever one of their shingles stands.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEAST_SHARE = 0.8
 #: With 64 minima, a window at the worst place still shows an item of 80 % with a probability above 0.99999.
 MINIMA = 64
 SMALLEST_BLOCK = 16
+#: Items of up to this many shingles are looked up by the shingles themselves.
+FEW_SHINGLES = 8
 CHUNK = SMALLEST_BLOCK << 10
 #: Test items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
@@ -73,6 +76,7 @@ class ItemIndex:
         self.ids: list = []
         self.sets: list[np.ndarray] = []
         self.short: dict[int, dict[int, list[int]]] = {}  # by number of words, then by hash: items too short for a shingle
+        self.few: dict[int, list[int]] = {}  # by shingle: items of few shingles
         by_size: dict[int, list[int]] = {}
         for item_id, text in items:
             words = word_hashes(text.translate(LOWER_PLAIN))
@@ -81,6 +85,9 @@ class ItemIndex:
             found = np.unique(rolling(words, min(SHINGLE_WORDS, len(words))))
             if len(words) < SHINGLE_WORDS:
                 self.short.setdefault(len(words), {}).setdefault(int(found[0]), []).append(len(self.ids))
+            elif len(found) <= FEW_SHINGLES:
+                for key in found.tolist():
+                    self.few.setdefault(key, []).append(len(self.ids))
             else:
                 by_size.setdefault(max(SMALLEST_BLOCK, 1 << (len(found) - 1).bit_length()), []).append(len(self.ids))
             self.ids.append(item_id)
@@ -99,9 +106,12 @@ class ItemIndex:
         words = word_hashes(text.translate(LOWER_PLAIN))
         hits = [(self.ids[i], 1.0) for length, held in self.short.items() for key in set(rolling(words, length).tolist()) & held.keys() for i in held[key]]
         shingles = rolling(words, SHINGLE_WORDS)
-        if not len(shingles) or not self.partitions:
+        if not len(shingles):
             return hits
-        minima, size, found = block_minima(shingles, SMALLEST_BLOCK), SMALLEST_BLOCK, []
+        few = {i for key in set(shingles.tolist()) & self.few.keys() for i in self.few[key]} if self.few else ()
+        found = [np.array(sorted(few), np.int64)]
+        if self.partitions:
+            minima, size = block_minima(shingles, SMALLEST_BLOCK), SMALLEST_BLOCK
         for part in self.partitions:
             while size < part.block:
                 if minima.shape[1] % 2:
