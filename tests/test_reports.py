@@ -14,6 +14,7 @@ from tidemark.operators.capture import apply_changes
 from tidemark.operators.envelope import decode_rows, parse_changes
 from tidemark.operators.latest import latest_rows
 from tidemark.plans import analytics, ledger_jobs, network, quality
+from tidemark.session import scratch_dir
 from tidemark.specs import BANK_ACCOUNTS
 
 
@@ -182,6 +183,17 @@ def test_checks(spark, folder):
     assert summary.get(("check_not_null", "users"), 0) == sum(v for k, v in Counter((k[0], k[1], k[2]) for k in nn).items() if k[0] == "users")
 
 
+def test_validation_names_failed_checks(spark, folder, monkeypatch):
+    def broken(tables):
+        raise ValueError("no executor left")
+
+    monkeypatch.setattr(quality, "_enum", broken)
+    out = scratch_dir(spark, "test-validation")
+    with pytest.raises(RuntimeError, match="check_enum_domain.*no executor left"):
+        quality.validate_warehouse(spark, folder, out)
+    assert "fk_name" in spark.read.parquet(f"{out}/check_foreign_keys").columns
+
+
 def test_table_diff_round_trip_and_encoding(spark, folder):
     old = ledger_jobs.account_dump(spark, folder, ledger_jobs.OPENING_DUMP)
     new = ledger_jobs.account_dump(spark, folder, ledger_jobs.MID_YEAR_DUMP)

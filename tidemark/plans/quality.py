@@ -118,7 +118,7 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One validation run: every check's violating rows are written under ``out_dir``/<check>,
-    then counted per check and table. A check that fails is recorded and the others still run.
+    then counted per check and table. If a check fails, the others still run, and then an error names those that failed.
 
     The current tables are checkpointed once, so the checks share one decode of the dump.
     """
@@ -135,11 +135,12 @@ def validate_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None
         "check_foreign_keys": lambda: _foreign(t, files).withColumn("table_name", F.split(F.col("fk_name"), r"\.").getItem(0)),
     }
     written, failures = C.write_violations(checks, out_dir)
+    if failures:
+        spark.createDataFrame(sorted(failures.items()), "check_name string, error string").write.mode("overwrite").parquet(f"{out_dir}/_failed_checks")
+        raise RuntimeError("checks failed: " + "; ".join(f"{name} ({error})" for name, error in sorted(failures.items())))
     counts = None
     for name in written:
         found = spark.read.parquet(f"{out_dir}/{name}")
         c = found.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "table_name", "violations")
         counts = c if counts is None else counts.unionByName(c)
-    if failures:
-        spark.createDataFrame(sorted(failures.items()), "check_name string, error string").write.mode("overwrite").parquet(f"{out_dir}/_failed_checks")
     return counts
