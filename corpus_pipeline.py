@@ -20,8 +20,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that labelled documents have; texts without letters go."""
-    found = language.identify(docs, language.train_on(docs), COLUMNS)
+    """Documents in one of the languages that labelled documents have; texts without letters go.
+
+    Without labelled documents to learn from, every document that has a letter is kept.
+    """
+    net = language.train_on(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = language.identify(docs, net, COLUMNS)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*COLUMNS)
 
 
