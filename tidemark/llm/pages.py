@@ -3,7 +3,8 @@
 A page is read as a stream of parser events and cut into lines at block elements. Lines of navigation, forms,
 notices, adverts and comments are known by their elements. Of the others, the ratio of text to tags is smoothed
 with a Gaussian over neighbouring lines, and lines above the page's threshold mark where the content is. The
-content region is the element that holds them, and all its lines are kept, short ones too.
+content region is the element that holds them, and all its lines are kept, short ones too. On a page without an
+article element, the sections beside the region are content as well, unless most of their text is links.
 """
 
 from __future__ import annotations
@@ -45,13 +46,16 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
         self.words: list[str] = []
-        self.tags = self.elements = 0
+        self.linked: list[int] = []  # characters of links, by line
+        self.in_link = False
+        self.tags = self.elements = self.link_size = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text and not (self.open and self.open[-1][2]):
             self.lines.append((text, max(1, self.tags), tuple(number for _, number, _ in self.open)))
-        self.words, self.tags = [], 0
+            self.linked.append(self.link_size)
+        self.words, self.tags, self.link_size = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while self.open and tag in ENDED_BY.get(self.open[-1][0], ()):
@@ -66,6 +70,8 @@ class Lines(HTMLParser):
             return
         self.elements += 1
         given = dict(attrs)
+        if tag == "a":
+            self.in_link = "href" in given
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
         inside = self.open and self.open[-1][2]
         titles = tag == "header" and any(number in self.articles for _, number, _ in self.open)
@@ -78,6 +84,8 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         if tag in BLOCK or tag in UNSEEN:
             self.end_line()
             for at in range(len(self.open) - 1, -1, -1):
@@ -87,6 +95,8 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.words.append(data)
+        if self.in_link:
+            self.link_size += len(data.strip())
 
 
 def region(lines: list[tuple[str, int, tuple[int, ...]]], articles: set[int]) -> int | None:
@@ -109,6 +119,17 @@ def region(lines: list[tuple[str, int, tuple[int, ...]]], articles: set[int]) ->
     return common[-1] if common else None
 
 
+def with_neighbours(lines: list[tuple[str, int, tuple[int, ...]]], linked: list[int], holder: int) -> list[bool]:
+    """Which lines are in the region or in a section beside it, or beside an element around it, that is no list of links."""
+    path = next(path for _, _, path in lines if holder in path)
+    around = set(path[: path.index(holder)])
+    sections = [next((number for number in path if number not in around), None) for _, _, path in lines]
+    surplus: dict[int | None, int] = {}
+    for section, (text, _, _), links in zip(sections, lines, linked, strict=True):
+        surplus[section] = surplus.get(section, 0) + len(text) - 2 * links
+    return [section == holder or surplus[section] >= 0 for section in sections]
+
+
 def main_text(html: str) -> str:
     """The blocks of the content region in page order, one a line; empty if there are none."""
     parser = Lines()
@@ -118,7 +139,11 @@ def main_text(html: str) -> str:
     if not parser.lines:
         return ""
     holder = region(parser.lines, parser.articles)
-    return "\n".join(text for text, _, path in parser.lines if holder is None or holder in path)
+    if holder is None or holder in parser.articles:
+        kept = [holder is None or holder in path for _, _, path in parser.lines]
+    else:
+        kept = with_neighbours(parser.lines, parser.linked, holder)
+    return "\n".join(text for (text, _, _), keep in zip(parser.lines, kept, strict=True) if keep)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
