@@ -221,3 +221,17 @@ def test_overdraft_alert_moves_to_a_lower_offset_arriving_later(spark):
         expected = [("acct-1", 20, -3.0)] if i == 0 else [("acct-1", 15, -1.0)]
         assert got == expected
     assert spark.read.schema(aggregates.ALERT_SCHEMA).parquet(out).count() == 2  # emitted once, then once more when lowered
+
+
+def test_busy_account_sends_few_images_to_its_state(spark):
+    """Made-up images: one account has nearly all of them."""
+    from tidemark.streaming import aggregates
+
+    rows = spark.range(0, 5000, 1, 4).selectExpr(
+        "if(id % 1000 = 7, 'other', 'busy') as id", "5000 - id as offset", "0 as partition",
+        "cast(-id - 1 as decimal(19,4)) as balance", "timestamp_micros(id) as update_dt",
+    )
+    sent = aggregates.lowest_positions(rows).collect()
+    assert len(sent) <= 8
+    for account in ("busy", "other"):
+        assert min(r.offset for r in sent if r.id == account) == rows.where(F.col("id") == account).agg(F.min("offset")).first()[0]

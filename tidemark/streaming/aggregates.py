@@ -80,6 +80,24 @@ ALERT_SCHEMA = T.StructType(
 _STATE_SCHEMA = T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType())])
 
 
+def _lowest_of_each_account(batches):
+    """Per Arrow batch: the row with the lowest position of each account."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).sort_by([(c, "ascending") for c in ("id", "offset", "partition")])
+        ids = rows["id"].combine_chunks()
+        if len(ids) > 1:
+            rows = rows.filter(pa.concat_arrays([pa.array([True]), pc.not_equal(ids[1:], ids[:-1])]))
+        yield from rows.to_batches()
+
+
+def lowest_positions(images: DataFrame) -> DataFrame:
+    """At most one image per account, the lowest, of each Arrow batch; shrinks what a busy account sends to its one state."""
+    return images.mapInArrow(_lowest_of_each_account, images.schema)
+
+
 def _lowest_negative(key, batches, state):
     """Per account: emit an alert when a negative image with a lower position than any seen arrives."""
     import pandas as pd
@@ -104,11 +122,12 @@ def _lowest_negative(key, batches, state):
 def overdraft_alerts(decoded_accounts: DataFrame) -> DataFrame:
     """Streaming alerts: the first (lowest-offset) image of each account with a negative balance.
 
-    Only negative images reach the per-account state, which holds one position per account.
+    Only negative images reach the per-account state, which holds one position per account; before the shuffle, each
+    task reduces them to the lowest of an account.
     A later but lower-offset image replaces the alert; readers keep the lowest per account.
     """
     negative = decoded_accounts.where(F.col("id").isNotNull() & (F.col("balance") < 0)).select(*[f.name for f in ALERT_SCHEMA.fields])
-    return negative.groupBy("id").applyInPandasWithState(
+    return lowest_positions(negative).groupBy("id").applyInPandasWithState(
         _lowest_negative, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
