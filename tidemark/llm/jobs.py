@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, contamination, credentials, fingerprints, language, lines, near_duplicates, pages, quality, repeats
+from tidemark.llm import bpe, contamination, credentials, fingerprints, language, lines, near_duplicates, pages, personal_data, quality, repeats
 from tidemark.llm.training import held_out
 
 
@@ -71,3 +71,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold test items of the benchmark."""
     return contamination.find_test_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stands in each document, and the words that reveal it."""
+    return personal_data.span_digests(personal_data.sanitise(table(spark, tables_dir, "documents")))
