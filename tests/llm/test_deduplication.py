@@ -1,12 +1,14 @@
 """Repeated passages, shared lines and near duplicates against brute-force versions."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
 import numpy as np
 
 from tidemark.llm import jobs
+from tidemark.llm import near_duplicates as nd
 from tidemark.llm.lines import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.repeats import remove_repeats
@@ -124,6 +126,21 @@ def test_short_near_duplicates_at_the_limit(docs_of):
     assert apart == []
 
 
+def test_a_large_group_just_under_the_limit(docs_of, monkeypatch):
+    """Made-up copies that differ from one text in a few words each: nearly no two are linked, but some pairs are."""
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 10_000)  # many blocks
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(100)]
+        for j in rng.sample(range(0, 100, 4), 6 if i % 20 else 4):
+            words[j] = f"x{i}.{j}"
+        rows.append((i, " ".join(words)))
+    got = sorted(tuple(r) for r in near_duplicates(docs_of(rows), 2).collect())
+    assert got == groups(rows, 2)
+    assert 100 < len({r[2] for r in got}) < 300
+
+
 def test_given_documents(spark, small_tables, small_documents):
     rows = list(small_documents.items())
     digest = lambda found: [(*r[:3], sha(r[3])) for r in found]

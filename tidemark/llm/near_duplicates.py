@@ -5,7 +5,8 @@
 2. Documents with equal sets are one class from then on, however many there are.
 3. Classes that share a band are candidates. In each bucket, all are first compared with its hub, the class that
    shares most buckets with others; that settles most of a large group with one comparison per member.
-4. Only classes whose groups are still apart though they share a bucket are compared one by one.
+4. Only classes whose groups are still apart though they share a bucket are compared one by one. All buckets of one hub are
+   a crowd. Large crowds are split in blocks and each pair of blocks is a task, which returns one link for two groups at most.
 
 Signatures sort out pairs that are clearly too different; links are decided by the exact sizes of intersection and
 union.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ WORDS64 = MINIMA // 64
 LEAST_PERCENT, LEAST_ESTIMATE = 80, 0.70
 #: A side of a join is sent to all executors if it has no more rows (of an id) than this.
 BROADCAST_ROWS = 1_000_000
+#: Shingles in a block of a crowd; each of its documents counts as so many more, so that a block of short texts is bounded too.
+BLOCK_SHINGLES, OWN_SHINGLES = 500_000, 250
 _random = np.random.default_rng(7)
 FLIPS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None]
 FACTORS = _random.integers(0, 2**31, MINIMA, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -55,7 +59,7 @@ def bands(lowest: np.ndarray) -> np.ndarray:
 
 
 def estimate(a: str, b: str) -> Column:
-    """Similarity of two signature columns, corrected for minima whose kept bits agree by chance."""
+    """Similarity of two signature columns."""
     planes = lambda w: [F.col(a)[p * WORDS64 + w].bitwiseXOR(F.col(b)[p * WORDS64 + w]) for p in range(KEPT_BITS)]
     differ = F.lit(0)
     for w in range(WORDS64):
@@ -63,6 +67,11 @@ def estimate(a: str, b: str) -> Column:
         for y in others:
             x = x.bitwiseOR(y)
         differ = differ + F.bit_count(x)
+    return corrected(differ)
+
+
+def corrected(differ):
+    """Similarity from the number of minima that differ, less those whose kept bits agree by chance."""
     chance = 2.0**-KEPT_BITS
     return ((1 - differ / MINIMA) - chance) / (1 - chance)
 
@@ -84,21 +93,71 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key binary, signature array<long>, bands array<long>")
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose full shingle sets are at least 80 % alike."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``shingles`` (not empty) of the documents in ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([shingle_set(word_hashes(text.translate(LOWER)), width).view(np.int64) for text in texts(batch)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
 
-    wanted = pairs.select("a").distinct().union(pairs.select("b").distinct()).toDF("doc_id").distinct().checkpoint()
+    wanted = ids.toDF("doc_id").distinct().checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "leftsemi").mapInArrow(run, f"id {kind}, shingles array<long>")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= LEAST_PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return docs.select("doc_id", "text").join(wanted, "doc_id", "leftsemi").mapInArrow(run, f"id {kind}, shingles array<long>").where(F.size("shingles") > 0)
+
+
+def links_in_block(members: pa.Table) -> pa.Table:
+    """Links (``a``, ``b``) of members that ask with others; no two of the links join the same groups.
+
+    Members with ``bands`` and ``signature`` are compared only if they share a band and their signatures are alike enough.
+    """
+    members = members.combine_chunks()
+    ids, links = members["id"], []
+    groups = pc.dictionary_encode(members["group"]).combine_chunks().indices.to_numpy().copy()
+    sizes = pc.list_value_length(members["shingles"]).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(pc.list_flatten(members["shingles"]).to_numpy(), return_inverse=True)
+    has = np.zeros(len(distinct), bool)
+    of = lambda name: None if members[name].null_count else pc.list_flatten(members[name]).to_numpy().reshape(len(members), -1)
+    bands, signatures = of("bands"), of("signature")
+    for a in np.flatnonzero(members["asks"].to_numpy()):
+        others = np.flatnonzero((groups != groups[a]) & (100 * np.minimum(sizes, sizes[a]) >= LEAST_PERCENT * np.maximum(sizes, sizes[a])))
+        if bands is not None:
+            others = others[(bands[others] == bands[a]).any(1)]
+            differ = np.bitwise_or.reduce((signatures[others] ^ signatures[a]).reshape(-1, KEPT_BITS, WORDS64), axis=1)
+            others = others[corrected(np.bitwise_count(differ).sum(1)) >= LEAST_ESTIMATE]
+        if not len(others):
+            continue
+        own = codes[starts[a] : starts[a] + sizes[a]]
+        has[own] = True
+        common = np.add.reduceat(has[codes], starts, dtype=np.int64)[others]
+        has[own] = False
+        for b in others[100 * common >= LEAST_PERCENT * (sizes[others] + sizes[a] - common)]:
+            if groups[a] != groups[b]:
+                links.append((a, b))
+                groups[groups == groups[b]] = groups[a]
+    one, two = (pa.array([link[side] for link in links], pa.int64()) for side in (0, 1))
+    return pa.table({"a": ids.take(one), "b": ids.take(two)})
+
+
+def links_in_crowds(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact links between members of one ``crowd`` that ask (``asks``) and others in another ``group``.
+
+    ``members`` also has ``id``, ``n_shingles``, ``bands`` and ``signature``. The members that ask and all members are dealt
+    to blocks, and each pair of blocks is compared in a task of its own.
+    """
+    weight = F.col("n_shingles") + OWN_SHINGLES
+    blocks = lambda weight: F.greatest(F.lit(1), F.ceil(weight / BLOCK_SHINGLES).cast("int"))
+    counted = members.groupBy("crowd").agg(blocks(F.sum(F.when(F.col("asks"), weight))).alias("n_asking"), blocks(F.sum(weight)).alias("n_all"))
+    members = members.join(counted, "crowd")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    data = [F.col(name) for name in ("crowd", "id", "group", "bands", "signature")]
+    asking = members.where("asks").select(*data, "asks", own("n_asking").alias("one"), every("n_all").alias("two"))
+    others = members.select(*data, F.lit(False).alias("asks"), own("n_all").alias("two"), every("n_asking").alias("one"))
+    kind = members.schema["id"].dataType.simpleString()
+    return asking.unionByName(others).join(sets, "id").groupBy("crowd", "one", "two").applyInArrow(links_in_block, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -123,24 +182,20 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     starred = entries.join(hubs, "bucket").select("bucket", "id", "hub").checkpoint()
     stars = starred.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     stars = stars.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
-    links = confirmed(docs, stars.where(estimate("sig_a", "sig_b") >= LEAST_ESTIMATE).select("a", "b").checkpoint(), width).checkpoint()
+    stars = stars.where(estimate("sig_a", "sig_b") >= LEAST_ESTIMATE).select("a", "b").checkpoint()
+    crowds = stars.select("a", "b", F.lit(False).alias("asks")).unionByName(stars.select(F.col("b").alias("a"), "b", F.lit(True).alias("asks")).distinct())
+    crowds = crowds.select(F.col("a").alias("id"), F.col("b").alias("crowd"), F.col("a").alias("group"), "asks").join(classes.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
+    crowds = crowds.withColumns({"bands": F.lit(None).cast("array<long>"), "signature": F.lit(None).cast("array<long>")})
+    links = links_in_crowds(crowds, shingle_sets(docs, crowds.select("id"), width)).checkpoint()
 
     members = entries.select(F.col("id").alias("v")).distinct()
     groups = connected_components(members, links.toDF("src", "dst")).toDF("id", "group")
     groups = groups.checkpoint()
     placed = starred.join(groups, "id").join(groups.toDF("hub", "hub_group"), "hub")
-    placed = placed.select("bucket", "id", "group", (F.col("group") != F.col("hub_group")).alias("apart")).checkpoint()
-    unsettled = placed.join(placed.where("apart").select("bucket").distinct(), "bucket", "leftsemi")
-    unsettled = unsettled.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "signature", "bands"), "id")
-    one, two = (unsettled.select("bucket", *[F.col(x).alias(f"{x}_{side}") for x in ("id", "group", "apart", "n_shingles", "signature", "bands")]) for side in "ab")
-    differ = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("id_a") < F.col("id_b")))
-    sizes = [F.col(f"n_shingles_{side}") for side in "ab"]  # sets of too different sizes can't be alike
-    differ = differ & (100 * F.least(*sizes) >= LEAST_PERCENT * F.greatest(*sizes))
-    first_shared = F.array_intersect("bands_a", "bands_b")[0] == one["bucket"]  # a pair counts in one bucket only
-    alike = estimate("signature_a", "signature_b") >= LEAST_ESTIMATE
-    rest = one.where("apart_a").join(two, (one["bucket"] == two["bucket"]) & differ & alike & first_shared)
-    rest = rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).checkpoint()
-    links = links.unionByName(confirmed(docs, rest, width))
+    placed = placed.select("bucket", "id", F.col("hub").alias("crowd"), "group", (F.col("group") != F.col("hub_group")).alias("asks")).checkpoint()
+    unsettled = placed.join(placed.where("asks").select("bucket").distinct(), "bucket", "leftsemi").drop("bucket").distinct()
+    unsettled = unsettled.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "bands", "signature"), "id").checkpoint()
+    links = links.unionByName(links_in_crowds(unsettled, shingle_sets(docs, unsettled.select("id"), width)))
 
     components = connected_components(members, links.toDF("src", "dst")).toDF("doc_id", "component_id")
     grouped = classes.select("set_key", "doc_id").join(components, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
