@@ -7,8 +7,8 @@ beside them, such as a name, tells who is meant. So the corpus is asked how much
 * A word t that stands near e in n(e, t) texts and anywhere in n(t) tells PMI(e; t) = log2(N * n(e, t) / (n(e) * n(t))) of it.
 * A word that tells ``LEAST_DISCLOSURE`` of the information content or more is sensitive wherever it stands.
 
-Equal texts count once, and so do equal surroundings of a value, so that copies prove nothing. All of it is made of Spark's own
-functions. Only numbers of rows reach Spark's driver.
+Only a word that stands near the value in several different surroundings counts, so that copies of one text prove nothing. All
+of it is made of Spark's own functions. Only numbers of rows reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = (*PATTERNS, "term")
 #: Characters on each side of a value in which words count as near it, and the letters that such a word has at least.
 SURROUNDINGS, LEAST_LETTERS = 60, 4
-#: In how many texts a word must stand near a value, and the share of the value's information that makes it sensitive.
-LEAST_TEXTS, LEAST_DISCLOSURE = 3, 0.9
+#: In how many surroundings a word must stand near a value, and the share of the value's information that makes it sensitive.
+LEAST_PLACES, LEAST_DISCLOSURE = 3, 0.9
 #: Tables of at most this many rows (of a hash and a word) are sent to all executors.
 BROADCAST_ROWS = 1_000_000
 #: Lengths are added up in blocks of this many.
@@ -94,19 +94,24 @@ def sent_if_small(table: DataFrame) -> DataFrame:
 def sensitive_terms(docs: DataFrame) -> DataFrame:
     """``key`` (hash of a text) and ``terms``: the words of each text that reveal a protected value of the corpus."""
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    mentions = with_values(texts).select("key", F.explode("spans").alias("span")).select("key", F.xxhash64("span.rank", "span.value").alias("value"), "span.near").checkpoint()
-    values = mentions.groupBy("value").agg(F.countDistinct("key").alias("n_value")).where(F.col("n_value") >= LEAST_TEXTS)
+    holders = with_values(texts).where(F.size("spans") > 0).groupBy("key").agg(F.count("*").alias("copies"), F.first("spans").alias("spans"))
+    mentions = holders.select("key", "copies", F.explode("spans").alias("span"))
+    mentions = mentions.select("key", "copies", F.xxhash64("span.rank", "span.value").alias("value"), "span.near").checkpoint()
+    n_value = mentions.groupBy("value", "key").agg(F.first("copies").alias("copies")).groupBy("value").agg(F.sum("copies").alias("n_value"))
     words = matches(F.col("near"), F.lit(rf"(?<=\P{{L}})\p{{L}}{{{LEAST_LETTERS},}}(?=\P{{L}})"))
-    near = mentions.groupBy("value", "near").agg(F.min("key").alias("key")).select("value", "key", F.explode(words).alias("term")).distinct()
-    near = near.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS).join(values, "value").checkpoint()
+    near = mentions.select("value", "key", "copies", F.xxhash64("near").alias("place"), F.explode(words).alias("term"))
+    near = near.groupBy("value", "term", "key").agg(F.first("copies").alias("copies"), F.min("place").alias("place"))
+    near = near.groupBy("value", "term").agg(F.sum("copies").alias("n_both"), F.countDistinct("place").alias("places")).where(F.col("places") >= LEAST_PLACES)
 
     every_word = F.explode(F.array_distinct(matches(F.col("text"), F.lit(rf"\p{{L}}{{{LEAST_LETTERS},}}")))).alias("term")
-    holders = texts.select("key", every_word).join(sent_if_small(near.select("term").distinct()), "term", "leftsemi").distinct().checkpoint()
-    n_texts = texts.select("key").distinct().count()
+    n_term = texts.select(every_word).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_texts = docs.count()
     information = F.log2(F.lit(n_texts) / F.col("n_value"))
     told = F.log2(F.lit(n_texts) * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    revealing = near.join(holders.groupBy("term").agg(F.count("*").alias("n_term")), "term").where((information > 0) & (told >= LEAST_DISCLOSURE * information))
-    return holders.join(revealing.select("term").distinct(), "term", "leftsemi").groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms")).checkpoint()
+    revealing = near.join(n_value, "value").join(n_term, "term").where((information > 0) & (told >= LEAST_DISCLOSURE * information))
+    revealing = revealing.select("term").distinct().checkpoint()
+    found = texts.select("key", every_word).join(sent_if_small(revealing), "term", "leftsemi")
+    return found.groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms")).checkpoint()
 
 
 def without_values(kind: str, text: Column) -> Column:

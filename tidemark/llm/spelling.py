@@ -26,7 +26,7 @@ from tidemark.session import shared_dir
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Letters are counted in this many bins, by the low bits of their code points.
 BINS = 32
-#: Words in a cell, words in a leaf of its tree, and words that the cells are learned from.
+#: Words in a cell, words in a leaf of its tree, and words that the cells are learned from (about as many, at most).
 CELL_WORDS, LEAF_WORDS, SAMPLE_WORDS = 50_000, 200, 50_000
 #: A change that is still allowed, and one that is not. Other values name the bin that has been changed.
 OPEN, SHUT = -1, -2
@@ -137,7 +137,8 @@ def near_words(words: DataFrame) -> DataFrame:
     ``best`` is the most frequent of them; of equally frequent ones, the first in the order of code points.
     """
     total = words.count()
-    sample = [row["word"].encode("latin-1") for row in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()]
+    sampled = F.pmod(F.xxhash64("word"), F.lit(ceil(total / SAMPLE_WORDS) or 1)) == 0
+    sample = sorted(row["word"].encode("latin-1") for row in words.where(sampled).select("word").collect())
     upper = build_tree(letter_counts(sample), np.arange(len(sample)), ceil(len(sample) / max(1, ceil(total / CELL_WORDS))))
     cells = iter(range(len(sample) + 1))
     numbered = lambda tree: (*tree[:2], numbered(tree[2]), numbered(tree[3])) if isinstance(tree, tuple) else next(cells)
