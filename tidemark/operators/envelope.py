@@ -100,6 +100,20 @@ def _exact_after_text(text: Column) -> Column:
     return F.to_json(F.try_variant_get(F.try_parse_json(text), "$.payload.after", "variant"))
 
 
+def is_wrapped(value: Column) -> Column:
+    """Whether a message is a JSON object with a ``payload`` key; null if it is no object."""
+    return F.array_contains(F.json_object_keys(value.cast("string")), "payload")
+
+
+def wrap_bare_events(messages: DataFrame) -> DataFrame:
+    """Messages with every bare event, an object without a ``payload`` key, put under that key.
+
+    Connectors leave the wrapper out when they send JSON without schemas. Rejected events keep the wrapper in their ``raw`` text.
+    """
+    bare = F.concat(F.lit('{"payload":'), F.col("value").cast("string"), F.lit("}")).cast("binary")
+    return messages.withColumn("value", F.when(~is_wrapped(F.col("value")), bare).otherwise(F.col("value")))
+
+
 def parse_changes(messages: DataFrame, after_as_text: bool = False) -> DataFrame:
     """One row per input message with its outcome and parsed envelope fields.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.analytics import csv_load_currencies, upsert_dimensions
 from tidemark.plans.warehouse import version_schema
 from tidemark.session import scratch_dir
 from tidemark.specs import ALL_SPECS, TableSpec
@@ -62,12 +63,19 @@ def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:
     return names
 
 
+def fill_dimensions(spark: SparkSession, tables_dir: str, warehouse: str) -> None:
+    """Store the merged bank lists and the currency list where the catalog declares them."""
+    for dim, rows in (("banks", upsert_dimensions(spark, tables_dir)), ("currencies", csv_load_currencies(spark, tables_dir))):
+        rows.select(*(column for column, _ in DIMENSIONS[dim])).write.parquet(f"{warehouse.rstrip('/')}/{dim}")
+
+
 def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a fresh warehouse, declare its tables in the catalog, and list rows and months per table."""
     from tidemark.plans.streams import backfill_warehouse
 
     warehouse = f"{scratch_dir(spark, 'catalog')}/warehouse"
     backfill_warehouse(spark, tables_dir, warehouse)
+    fill_dimensions(spark, tables_dir, warehouse)
     out = None
     for name in create_warehouse_tables(spark, warehouse):
         if not name.endswith("_versions"):

@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_month
-from tidemark.operators.envelope import decode_rows, deletes, distinct_messages, parse_changes, rejected
+from tidemark.operators.envelope import decode_rows, deletes, distinct_messages, is_wrapped, parse_changes, rejected, wrap_bare_events
+from tidemark.operators.latest import latest_rows
 from tidemark.plans.common import messages
 from tidemark.plans.warehouse import compact_months, latest_view, read_versions, scan_time_range, write_batch_rows, write_versions
 from tidemark.session import prepare_writes, scratch_dir
 from tidemark.sources.messages import land_messages, read_message_stream
-from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS, TRANSACTIONS, USERS, TableSpec
+from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS, MONEY, TRANSACTIONS, USERS, TableSpec
 from tidemark.streaming import aggregates
 from tidemark.streaming.replication import (
     batch_reports,
     deletes_dir,
     rejects_dir,
-    replicate_from_folder,
     replicated_table,
+    replicated_versions,
     start_replication,
     table_dir,
 )
@@ -42,18 +43,18 @@ def land_topic_dump(spark: SparkSession, tables_dir: str, work: str, topics: lis
     return landing
 
 
-def replicate_tables(spark: SparkSession, tables_dir: str, specs: tuple[TableSpec, ...] = ALL_SPECS, max_files_per_trigger: int | None = 1) -> tuple[str, dict]:
+def replicate_tables(spark: SparkSession, tables_dir: str, specs: tuple[TableSpec, ...] = ALL_SPECS, max_files_per_trigger: int | None = 1, any_envelope: bool = False) -> tuple[str, dict]:
     """Run one replication query per table side by side until all have caught up.
 
     Returns (warehouse folder, {table: checkpoint}). Queries are independent: one failing does
-    not roll back the others' committed batches.
+    not roll back the others' committed batches. ``any_envelope`` also accepts events without the payload wrapper.
     """
     work = scratch_dir(spark, "replicate")
     landing = land_topic_dump(spark, tables_dir, work, [spec.topic for spec in specs])
     warehouse, checkpoints, queries = f"{work}/warehouse", {}, []
     for spec in specs:
         checkpoints[spec.name] = f"{work}/checkpoints/{spec.name}"
-        queries.append(replicate_from_folder(spark, spec, landing, warehouse, checkpoints[spec.name], max_files_per_trigger))
+        queries.append(start_table_replication(spark, spec.topic, landing, warehouse, checkpoints[spec.name], max_files_per_trigger, any_envelope=any_envelope))
     errors = []
     for q in queries:
         try:
@@ -65,12 +66,13 @@ def replicate_tables(spark: SparkSession, tables_dir: str, specs: tuple[TableSpe
     return warehouse, checkpoints
 
 
-def start_table_replication(spark: SparkSession, table: str, landing: str, warehouse: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the replication of one table by name ('users', 'bank_accounts', 'transactions')."""
+def start_table_replication(spark: SparkSession, table: str, landing: str, warehouse: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, any_envelope: bool = False):
+    """Start the replication of one table by its name ('users', 'bank_accounts', 'transactions') or topic."""
     from tidemark.specs import spec_for
 
     spec = spec_for(table)
     stream = read_message_stream(spark, landing, [spec.topic], max_files_per_trigger)
+    stream = wrap_bare_events(stream) if any_envelope else stream
     return start_replication(stream, spec, warehouse, checkpoint, available_now=available_now, processing_time=None if available_now else "10 seconds")
 
 
@@ -106,6 +108,19 @@ def stream_replicate_all_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
+def stream_replicate_any_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate the three tables from messages with and without the payload wrapper; the latest rows and how each was sent."""
+    warehouse, checkpoints = replicate_tables(spark, tables_dir, any_envelope=True)
+    sent = messages(spark, tables_dir).select("topic", "partition", "offset", is_wrapped(F.col("value")).alias("wrapped"))
+    out = None
+    for spec in ALL_SPECS:
+        rows = latest_rows(replicated_versions(spark, spec, warehouse, checkpoints[spec.name]), list(spec.replace_key), [*spec.column_names, "partition", "offset"])
+        money = F.col(spec.money_column) if spec.money_column else F.lit(None).cast(MONEY)
+        rows = rows.select(F.lit(spec.name).alias("table_name"), F.lit(spec.topic).alias("topic"), "id", F.col(spec.time_column).alias("row_dt"), "status", money.alias("money"), "partition", "offset")
+        out = rows if out is None else out.unionByName(rows)
+    return out.join(sent.distinct(), ["topic", "partition", "offset"]).select("table_name", "id", "row_dt", "status", "money", "offset", "wrapped")
+
+
 def stream_catch_up_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process everything available now for the three tables, then stop; rows and last offset per table."""
     warehouse, checkpoints = replicate_tables(spark, tables_dir, max_files_per_trigger=1)
