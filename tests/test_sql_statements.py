@@ -17,6 +17,7 @@ CASES = [
     ("daily_transaction_totals", analytics.daily_transaction_totals, sql_statements.DAILY_TRANSACTION_TOTALS_SQL),
     ("monthly_account_turnover", analytics.monthly_account_turnover, sql_statements.MONTHLY_ACCOUNT_TURNOVER_SQL),
     ("top_beneficiaries", analytics.top_beneficiaries, sql_statements.TOP_BENEFICIARIES_SQL),
+    ("registration_cohort_retention", analytics.registration_cohort_retention, sql_statements.COHORT_RETENTION_SQL),
     ("quarantine_rejected_messages", replication.quarantine_rejected_messages, sql_statements.REJECTED_MESSAGES_SQL),
 ]
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import shared_dir
 
+#: A table of vertices is sent to all executors if it is no larger than this.
+BROADCAST_BYTES = 64_000_000
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -41,6 +44,35 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("v", F.col("label").alias("component"))
 
 
+def earliest_arrivals(transfers: DataFrame, sources: DataFrame) -> DataFrame:
+    """What starts at ``sources(v)`` and moves along ``transfers(src, dst, at)``, each strictly later than the one before: who it reaches.
+
+    Returns (v, at, hops) of every vertex reached that is no source: the earliest arrival, and the fewest transfers in any
+    chain that ends there, even if that one arrives later. A source sends at any time.
+
+    Round n finds the earliest arrival by chains of up to n transfers. Only vertices whose arrival has just become earlier
+    send in the next round, and only what they could not send before, so every transfer is followed once. The rounds
+    end when no arrival changes.
+    """
+    time = transfers.schema["at"].dataType
+    never = F.lit(None).cast(time)
+    transfers = _checkpointed(transfers.select("src", "dst", "at").dropna().distinct())
+    reached = _checkpointed(sources.select("v").dropna().distinct().select("v", never.alias("at"), never.alias("until"), F.lit(0).alias("hops"), F.lit(True).alias("news")))
+    hops = 0
+    while True:
+        hops += 1
+        news = reached.where("news").select(F.col("v").alias("src"), F.col("at").alias("since"), "until")
+        size = news.agg(F.sum(F.octet_length("src") + 32)).first()[0]
+        if size is None:
+            return reached.where("hops > 0").select("v", "at", "hops")
+        news = F.broadcast(news) if size <= BROADCAST_BYTES else news
+        usable = (F.col("since").isNull() | (F.col("at") > F.col("since"))) & (F.col("until").isNull() | (F.col("at") <= F.col("until")))
+        found = transfers.join(news, "src").where(usable).groupBy(F.col("dst").alias("v")).agg(F.min("at").alias("found"))
+        earlier = F.col("hops").isNull() | ((F.col("hops") > 0) & F.coalesce(F.col("found") < F.col("at"), F.lit(False)))
+        both = reached.select("v", "at", "hops").join(found, "v", "full_outer")
+        reached = _checkpointed(both.select("v", F.when(earlier, F.col("found")).otherwise(F.col("at")).alias("at"), F.col("at").alias("until"), F.coalesce("hops", F.lit(hops)).alias("hops"), earlier.alias("news")))
+
+
 def weighted_pagerank(
     vertices: DataFrame,
     edges: DataFrame,

@@ -128,3 +128,17 @@ def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) ->
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     g = t.groupBy(utc_month(F.col("transaction_dt")).alias("month")).agg(F.count(F.lit(1)).alias("transfers"), q.alias("_q"))
     return g.select("month", "transfers", *[F.col("_q")[i].cast(MONEY).alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def cohort_retention(users: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per month of registration and month of transfer: users registered, those who sent money, and how many transfers they sent.
+
+    ``users`` and ``accounts`` have one row per id. Transfers are counted per account and month before the owner is looked up, so
+    a busy account joins with a few rows; each user then counts once a month, over all their accounts.
+    """
+    users = users.where("id IS NOT NULL AND registration_dt IS NOT NULL").select(F.col("id").alias("user_id"), utc_month(F.col("registration_dt")).alias("cohort"))
+    sent = successful(transactions).where("transaction_dt IS NOT NULL").groupBy(F.col("originator").alias("id"), utc_month(F.col("transaction_dt")).alias("month")).agg(F.count(F.lit(1)).alias("sent"))
+    active = sent.join(accounts.select("id", "user_id"), "id").groupBy("user_id", "month").agg(F.sum("sent").alias("sent")).join(users, "user_id")
+    active = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_users"), F.sum("sent").alias("transfers"))
+    sizes = users.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort").select("cohort", "month", "cohort_users", "active_users", "transfers")

@@ -234,3 +234,9 @@ def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = j.select("id", expected.alias("expected"), F.col("actual").cast(MONEY).alias("actual"))
     out = out.withColumn("difference", (F.col("actual") - F.col("expected")).cast(MONEY))
     return out.where(F.col("difference").isNull() | (F.col("difference") != 0))
+
+
+def registration_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each registration month still send money in each later month, and how often."""
+    users, accounts = (current_table(spark, tables_dir, spec, ["id"]) for spec in (USERS, BANK_ACCOUNTS))
+    return reports.cohort_retention(users, accounts, current_table(spark, tables_dir, TRANSACTIONS))

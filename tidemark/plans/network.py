@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.graph import connected_components, weighted_pagerank
+from tidemark.operators.graph import connected_components, earliest_arrivals, weighted_pagerank
 from tidemark.operators.reports import successful
+from tidemark.plans.common import decoded
 from tidemark.plans.replication import current_table
-from tidemark.specs import TRANSACTIONS
+from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS
 
 
 def _successful(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +38,10 @@ def money_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = edges.where(F.col("w").isNotNull() & (F.col("w") > 0))
     ranks = weighted_pagerank(_vertices(t), edges)
     return ranks.select(F.col("v").alias("account_id"), "rank")
+
+
+def trace_money_from_blocked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that money of an account that was ever blocked may have reached: how soon, and over how few transfers."""
+    t = _successful(spark, tables_dir).select(F.col("originator").alias("src"), F.col("beneficiary").alias("dst"), F.col("transaction_dt").alias("at"))
+    blocked = decoded(spark, tables_dir, BANK_ACCOUNTS).where("status = 'BLOCKED'").select(F.col("id").alias("v"))
+    return earliest_arrivals(t, blocked).select(F.col("v").alias("account_id"), F.col("at").alias("reached_dt"), "hops")

@@ -147,3 +147,21 @@ TOP_BENEFICIARIES_SQL = _CURRENT_TX_CTE + (
 REJECTED_MESSAGES_SQL = _MESSAGES + (
     "SELECT topic, \"partition\", \"offset\", outcome AS reason, t AS raw FROM classified WHERE outcome IN ('malformed', 'no_payload', 'no_after')"
 )
+
+COHORT_RETENTION_SQL = f"""
+WITH members AS (
+  SELECT id, year(registration_dt) * 100 + month(registration_dt) AS cohort
+  FROM (SELECT DISTINCT ON (id) id, registration_dt FROM ({DECODED_USERS_SQL}) ORDER BY id, "offset" DESC)
+  WHERE id IS NOT NULL AND registration_dt IS NOT NULL
+),
+sent AS (
+  SELECT m.cohort, year(t.transaction_dt) * 100 + month(t.transaction_dt) AS month, m.id
+  FROM ({CURRENT_TRANSACTIONS_SQL}) t
+  JOIN ({CURRENT_BANK_ACCOUNTS_BY_ID_SQL}) a ON a.id = t.originator
+  JOIN members m ON m.id = a.user_id
+  WHERE t.status = 'SUCCESSFUL' AND t.transaction_dt IS NOT NULL
+)
+SELECT cohort, month, (SELECT count(*) FROM members m WHERE m.cohort = sent.cohort) AS cohort_users,
+  count(DISTINCT id) AS active_users, count(*) AS transfers
+FROM sent GROUP BY cohort, month
+"""

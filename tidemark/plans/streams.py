@@ -9,6 +9,7 @@ Working folders live under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import utc_month
 from tidemark.operators.envelope import decode_rows, deletes, distinct_messages, is_wrapped, parse_changes, rejected, wrap_bare_events
 from tidemark.operators.latest import latest_rows
-from tidemark.plans.common import messages
+from tidemark.plans.common import decoded, messages
 from tidemark.plans.warehouse import compact_months, latest_view, read_versions, scan_time_range, write_batch_rows, write_versions
 from tidemark.session import prepare_writes, scratch_dir
 from tidemark.sources.messages import land_messages, read_message_stream
 from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS, MONEY, TRANSACTIONS, USERS, TableSpec
 from tidemark.streaming import aggregates
+from tidemark.streaming.compaction import compact_live_table
 from tidemark.streaming.replication import (
     batch_reports,
     deletes_dir,
+    live_dir,
     rejects_dir,
     replicated_table,
     replicated_versions,
@@ -51,10 +54,14 @@ def replicate_tables(spark: SparkSession, tables_dir: str, specs: tuple[TableSpe
     """
     work = scratch_dir(spark, "replicate")
     landing = land_topic_dump(spark, tables_dir, work, [spec.topic for spec in specs])
-    warehouse, checkpoints, queries = f"{work}/warehouse", {}, []
-    for spec in specs:
-        checkpoints[spec.name] = f"{work}/checkpoints/{spec.name}"
-        queries.append(start_table_replication(spark, spec.topic, landing, warehouse, checkpoints[spec.name], max_files_per_trigger, any_envelope=any_envelope))
+    warehouse, checkpoints = f"{work}/warehouse", {spec.name: f"{work}/checkpoints/{spec.name}" for spec in specs}
+    catch_up(spark, landing, warehouse, checkpoints, max_files_per_trigger, any_envelope)
+    return warehouse, checkpoints
+
+
+def catch_up(spark: SparkSession, landing: str, warehouse: str, checkpoints: dict[str, str], max_files_per_trigger: int | None = 1, any_envelope: bool = False) -> None:
+    """Run the replication of each table in ``checkpoints`` on from its checkpoint until it has read all that has landed."""
+    queries = [start_table_replication(spark, name, landing, warehouse, checkpoint, max_files_per_trigger, any_envelope=any_envelope) for name, checkpoint in checkpoints.items()]
     errors = []
     for q in queries:
         try:
@@ -63,7 +70,6 @@ def replicate_tables(spark: SparkSession, tables_dir: str, specs: tuple[TableSpe
             errors.append(exc)
     if errors:
         raise errors[0]
-    return warehouse, checkpoints
 
 
 def start_table_replication(spark: SparkSession, table: str, landing: str, warehouse: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, any_envelope: bool = False):
@@ -186,7 +192,7 @@ def backfill_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) ->
     p = parse_changes(messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for spec in ALL_SPECS:
-            write_versions(decode_rows(p, spec), spec, table_dir(warehouse, spec), run, 0)
+            write_versions(decode_rows(p, spec), spec, live_dir(spark, warehouse, spec), run, 0)
             write_batch_rows(deletes(p, spec), deletes_dir(warehouse, spec), run, 0)
             write_batch_rows(rejected(p.where(F.col("topic") == spec.topic)), rejects_dir(warehouse, spec), run, 0)
         per_position = p.groupBy("topic", "outcome", "partition", "offset").agg(F.count(F.lit(1)).alias("_copies"))
@@ -223,6 +229,37 @@ def compact_partitions(spark: SparkSession, tables_dir: str, months: list[int] |
     return stored.select(*BANK_ACCOUNTS.column_names, "month", "offset")
 
 
+def compact_live_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate the three tables and compact them halfway and at the end; versions received and rows left per table and month.
+
+    The streams stop once they have read the first half of the messages (by broker time), and go on from their
+    checkpoints in the compacted tables.
+    """
+    work = scratch_dir(spark, "live")
+    landing, warehouse = f"{work}/landing", f"{work}/warehouse"
+    checkpoints = {spec.name: f"{work}/checkpoints/{spec.name}" for spec in ALL_SPECS}
+    dump = messages(spark, tables_dir)
+    first, last = dump.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    late = F.unix_micros("timestamp") > ((first or 0) + (last or 0)) // 2
+    for half in (dump.where(~late), dump.where(late)):
+        land_messages(half, landing, BATCH_LIMIT, append=True)
+        landed = [row["topic"] for row in half.select("topic").distinct().collect()]  # one row per captured table
+        catch_up(spark, landing, warehouse, {spec.name: checkpoints[spec.name] for spec in ALL_SPECS if spec.topic in landed}, 8)
+        for spec in ALL_SPECS:
+            compact_live_table(spark, spec, warehouse, checkpoints[spec.name])
+    return reduce(DataFrame.unionByName, [stored_months(spark, tables_dir, warehouse, spec) for spec in ALL_SPECS])
+
+
+def stored_months(spark: SparkSession, tables_dir: str, warehouse: str, spec: TableSpec) -> DataFrame:
+    """Per month of one table: distinct versions among the messages, rows stored in the warehouse and their money."""
+    received = distinct_messages(decoded(spark, tables_dir, spec).select("month", "partition", "offset"), ("partition", "offset"))
+    received = received.groupBy(F.col("month").alias("_month")).agg(F.count(F.lit(1)).alias("versions"))
+    money = F.col(spec.money_column) if spec.money_column else F.lit(None).cast(MONEY)
+    stored = replicated_versions(spark, spec, warehouse).groupBy("month").agg(F.count(F.lit(1)).alias("stored_rows"), F.sum(money).alias("money_total"))
+    both = stored.join(received, F.col("month").eqNullSafe(F.col("_month")))
+    return both.select(F.lit(spec.name).alias("table_name"), "month", "versions", "stored_rows", "money_total")
+
+
 def time_range_scan(spark: SparkSession, tables_dir: str, start: str = "2025-03-15T00:00:00Z", end: str = "2025-05-01T00:00:00Z") -> DataFrame:
     """Current transactions with transaction_dt in [start, end), reading only the overlapping months."""
     warehouse = f"{scratch_dir(spark, 'range')}/warehouse"

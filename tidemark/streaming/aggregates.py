@@ -14,7 +14,7 @@ from tidemark.operators import reports
 from tidemark.plans.warehouse import latest_view, read_versions
 from tidemark.session import prepare_writes
 from tidemark.specs import TRANSACTIONS
-from tidemark.streaming.replication import table_dir, write_batch
+from tidemark.streaming.replication import live_dir, write_batch
 
 
 # The per-account state function runs in Python workers, which need not have this package
@@ -36,7 +36,7 @@ def refresh_daily_totals(spark: SparkSession, warehouse: str, days: list) -> Non
     prepare_writes(spark)
     known = [d for d in days if d is not None]
     months = sorted({d.year * 100 + d.month for d in known})
-    versions = read_versions(spark, TRANSACTIONS, table_dir(warehouse, TRANSACTIONS))
+    versions = read_versions(spark, TRANSACTIONS, live_dir(spark, warehouse, TRANSACTIONS))
     cond = F.col("month").isin(*months) if months else F.lit(False)
     if None in days:
         cond = cond | F.col("month").isNull()

@@ -27,12 +27,31 @@ from tidemark.sources.messages import read_message_stream
 from tidemark.specs import TableSpec
 
 REPORT_SCHEMA = "run string, batch_id bigint, messages bigint, rows_written bigint, rejected bigint, max_offset bigint"
+MOVE_SCHEMA = "number bigint, folder string"
 
 
 def table_dir(warehouse: str, spec: TableSpec) -> str:
+    """Where a table is stored before its first compaction; ``live_dir`` says where it is now."""
     return f"{warehouse.rstrip('/')}/{spec.name}"
 
 
+def moves_dir(warehouse: str, spec: TableSpec) -> str:
+    return f"{warehouse.rstrip('/')}/_moves/{spec.name}"
+
+
+def last_move(spark: SparkSession, warehouse: str, spec: TableSpec) -> tuple[int, str | None]:
+    """Number and folder (relative to the warehouse) of the table's newest compacted copy; (0, None) without one."""
+    moves = read_or_none(lambda: spark.read.schema(MOVE_SCHEMA).json(moves_dir(warehouse, spec)))
+    newest = None if moves is None else moves.agg(F.max(F.struct("number", "folder")).alias("move")).first()["move"]
+    return (0, None) if newest is None else (newest["number"], newest["folder"])
+
+
+def live_dir(spark: SparkSession, warehouse: str, spec: TableSpec) -> str:
+    """The folder that readers read and writers write now."""
+    _, folder = last_move(spark, warehouse, spec)
+    return table_dir(warehouse, spec) if folder is None else f"{warehouse.rstrip('/')}/{folder}"
+
+
 def rejects_dir(warehouse: str, spec: TableSpec) -> str:
     return f"{warehouse.rstrip('/')}/_rejected/{spec.name}"
 
@@ -71,7 +90,7 @@ def write_batch(messages: DataFrame, batch_id: int, spec: TableSpec, warehouse:
         deleted = report.pop("deleted")
         if report["rows_written"]:
             rows = decode_rows(parsed, spec)
-            write_versions(rows, spec, table_dir(warehouse, spec), run, batch_id)
+            write_versions(rows, spec, live_dir(spark, warehouse, spec), run, batch_id)
             if touched_days:
                 # The distinct UTC days of one batch: a calendar-bounded handful of values.
                 day = utc_date(F.col(spec.time_column))
@@ -165,7 +184,7 @@ def committed_only(spark: SparkSession, stored: DataFrame, checkpoint: str | Non
 
 def replicated_versions(spark: SparkSession, spec: TableSpec, warehouse: str, checkpoint: str | None = None) -> DataFrame:
     """Stored versions of all runs; with a checkpoint, its uncommitted batches are left out."""
-    stored = read_or_none(lambda: read_versions(spark, spec, table_dir(warehouse, spec)))
+    stored = read_or_none(lambda: read_versions(spark, spec, live_dir(spark, warehouse, spec)))
     return spark.createDataFrame([], version_schema(spec)) if stored is None else committed_only(spark, stored, checkpoint)
 
 
