@@ -39,11 +39,17 @@ def table_diff(old: DataFrame, new: DataFrame, spec: TableSpec, key: str = "id")
     return j.select(op.alias("op"), F.col("_k").alias(key), "before", "after").where(F.col("op").isNotNull())
 
 
-def encode_changes(events: DataFrame, spec: TableSpec, key: str = "id") -> DataFrame:
+def snapshot_reads(rows: DataFrame, spec: TableSpec, key: str = "id") -> DataFrame:
+    """Every row as a snapshot read event ('r') with the columns of ``table_diff``."""
+    row = F.struct(*spec.column_names)
+    return rows.select(F.lit("r").alias("op"), F.col(key), F.when(F.lit(False), row).alias("before"), row.alias("after"))
+
+
+def encode_changes(events: DataFrame, spec: TableSpec, key: str = "id", carry: Sequence[str] = ()) -> DataFrame:
     """Change events (op, before, after structs) as Kafka key/value messages in the capture format.
 
     Money goes out as a JSON number, instants as ISO-8601 UTC text with microseconds, and nulls
-    are written rather than omitted. A delete's before-image holds at least the key.
+    are written rather than omitted. A delete's before-image holds at least the key. Columns in ``carry`` are kept.
     """
     opts = {"timestampFormat": WIRE_TIMESTAMP_FORMAT, "ignoreNullFields": "false", "timeZone": "UTC"}
     before = F.when(F.col("op") == "d", F.coalesce(F.col("before"), F.struct(*[F.col(key).alias(c) if c == key else F.lit(None).cast(spec.spark_type(c)).alias(c) for c in spec.column_names]))).otherwise(F.col("before"))
@@ -55,6 +61,7 @@ def encode_changes(events: DataFrame, spec: TableSpec, key: str = "id") -> DataF
         F.lit(spec.topic).alias("topic"),
         F.col(key).alias("id"),
         "op",
+        *carry,
     )
 
 

@@ -7,6 +7,9 @@ key, so they do not depend on partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -222,3 +225,54 @@ def predict_blocking(rows: DataFrame, score_month: int, seed: int = 7) -> DataFr
     )
     model = pipe.fit(train)
     return model.transform(score).select("id", "month", vector_to_array(F.col("probability"))[1].alias("p_block"))
+
+
+INACTIVITY_FEATURES = ["never_sent", "log_days_since", "log_sent_30d", "log_sent_90d", "log_sent", "log_days_known"]
+
+
+def customer_months(accounts: DataFrame, transactions: DataFrame, starts: Sequence[dt.date]) -> DataFrame:
+    """Per customer registered before the first day (UTC) of a month in ``starts``: what they sent before it, and whether nothing in it.
+
+    ``accounts`` has one row per id. Transfers are counted per account and day before the owner is looked up. Columns: user_id,
+    start, known_since, last_sent_dt, sent, sent_30d, sent_90d, inactive.
+    """
+    owned = accounts.where("id IS NOT NULL AND user_id IS NOT NULL").select(F.col("id").alias("account_id"), "user_id", "registration_dt")
+    start = F.explode(F.array(*[F.lit(day) for day in starts])).alias("start")
+    asked = owned.groupBy("user_id").agg(utc_date(F.min("registration_dt")).alias("known_since")).select("*", start).where("known_since < start")
+    daily = successful(transactions).where("transaction_dt IS NOT NULL").groupBy(F.col("originator").alias("account_id"), utc_date(F.col("transaction_dt")).alias("day"))
+    daily = daily.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_dt").alias("last")).join(owned, "account_id").select("user_id", "day", "n", "last", start)
+    before = F.col("day") < F.col("start")
+    count = lambda when, name: F.sum(F.when(when, F.col("n")).otherwise(0)).alias(name)
+    days = lambda n: before & (F.col("day") >= F.date_sub("start", n))
+    sent = daily.where(F.col("day") < F.add_months("start", 1)).groupBy("user_id", "start").agg(
+        F.max(F.when(before, F.col("last"))).alias("last_sent_dt"), count(before, "sent"), count(days(30), "sent_30d"), count(days(90), "sent_90d"), count(~before, "_next")
+    )
+    rows = asked.join(sent, ["user_id", "start"], "left").na.fill(0, ["sent", "sent_30d", "sent_90d", "_next"])
+    return rows.withColumn("inactive", F.col("_next") == 0).drop("_next")
+
+
+def inactivity_features(rows: DataFrame) -> DataFrame:
+    log = lambda x: F.log1p(F.greatest(F.coalesce(x, F.lit(0)).cast("double"), F.lit(0.0)))
+    since = F.date_diff("start", utc_date(F.col("last_sent_dt")))
+    counts = [log(F.col(name)).alias(f"log_{name}") for name in ("sent_30d", "sent_90d", "sent")]
+    never = F.col("last_sent_dt").isNull().cast("double").alias("never_sent")
+    return rows.select("user_id", "start", never, log(since).alias("log_days_since"), *counts, log(F.date_diff("start", "known_since")).alias("log_days_known"), F.col("inactive").cast("double").alias("label"))
+
+
+def predict_inactivity(past: DataFrame, asked: DataFrame) -> DataFrame:
+    """(user_id, probability) that the ``asked`` customers send nothing in their month, learned from ``past`` months.
+
+    Both are as ``customer_months`` gives them; the outcome of ``asked`` is not read. Without past months everyone gets 0.5.
+    """
+    past = inactivity_features(past)
+    if past.isEmpty():
+        return asked.select("user_id", F.lit(0.5).alias("probability"))
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=INACTIVITY_FEATURES, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_x"),
+            LogisticRegression(featuresCol="_x", labelCol="label", probabilityCol="_p", maxIter=50, regParam=0.001),
+        ]
+    )
+    scored = pipe.fit(past).transform(inactivity_features(asked).drop("label"))
+    return scored.select("user_id", vector_to_array(F.col("_p"))[1].alias("probability"))

@@ -5,13 +5,16 @@ Features are stored once before a model is fitted, as fitting reads them many ti
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_month
 from tidemark.operators import models
-from tidemark.operators.envelope import distinct_messages
-from tidemark.plans.common import decoded, table_path
+from tidemark.operators.envelope import decode_rows, distinct_messages, parse_changes
+from tidemark.operators.latest import latest_rows
+from tidemark.plans.common import decoded, instant_literal, messages, table_path
 from tidemark.plans.replication import current_table
 from tidemark.session import shared_dir
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS
@@ -57,3 +60,26 @@ def account_block_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
         return versions.select("id", F.lit(0).alias("month"), F.lit(0.0).alias("p_block")).limit(0)
     states = models.monthly_account_states(versions, current_table(spark, tables_dir, TRANSACTIONS), int(last))
     return models.predict_blocking(models.block_training_rows(states).checkpoint(), int(last))
+
+
+def predict_inactive_customers(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2025, 12, 1), months_learned: int = 6) -> DataFrame:
+    """Probability that each customer sends no money in a month, learned from how customers went on in the months before it.
+
+    The model and its features see only messages that had arrived when the month began, and of those only earlier
+    transfers. ``last_sent_dt``, ``sent_90d`` and the outcome ``inactive`` come from all messages.
+    """
+    shared_dir(spark)
+    begin = instant_literal(month.isoformat())
+    arrived = parse_changes(messages(spark, tables_dir, [BANK_ACCOUNTS.topic, TRANSACTIONS.topic]).where(F.col("timestamp") < begin))
+    known_accounts = latest_rows(decode_rows(arrived, BANK_ACCOUNTS), ["id"], BANK_ACCOUNTS.column_names)
+    known_transfers = latest_rows(decode_rows(arrived, TRANSACTIONS), list(TRANSACTIONS.replace_key), TRANSACTIONS.column_names).where(F.col("transaction_dt") < begin)
+    number = month.year * 12 + month.month - 1
+    starts = [dt.date(n // 12, n % 12 + 1, 1) for n in range(number - months_learned, number + 1)]
+    known = models.customer_months(known_accounts, known_transfers, starts).checkpoint()
+    customers = models.customer_months(current_table(spark, tables_dir, BANK_ACCOUNTS, ["id"]), current_table(spark, tables_dir, TRANSACTIONS), [month]).checkpoint()
+    # A customer whose first messages came late is scored as one who is new and has sent nothing.
+    late = customers.join(known.where(F.col("start") == month), "user_id", "left_anti")
+    late = late.select("user_id", "start", F.col("start").alias("known_since"), F.lit(0).alias("sent"), F.lit(0).alias("sent_30d"), F.lit(0).alias("sent_90d"))
+    asked = known.where(F.col("start") == month).unionByName(late, allowMissingColumns=True)
+    scores = models.predict_inactivity(known.where(F.col("start") < month), asked)
+    return customers.join(scores, "user_id").select(F.col("user_id").alias("customer_id"), "last_sent_dt", "sent_90d", "inactive", "probability")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_month
+from tidemark.operators.capture import snapshot_reads
 from tidemark.operators.envelope import decode_rows, deletes, distinct_messages, is_wrapped, parse_changes, rejected, wrap_bare_events
 from tidemark.operators.latest import latest_rows
 from tidemark.plans.common import decoded, messages
@@ -25,6 +26,7 @@ from tidemark.sources.messages import land_messages, read_message_stream
 from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS, MONEY, TRANSACTIONS, USERS, TableSpec
 from tidemark.streaming import aggregates
 from tidemark.streaming.compaction import compact_live_table
+from tidemark.streaming.publication import append_changes, publish_changes
 from tidemark.streaming.replication import (
     batch_reports,
     deletes_dir,
@@ -250,6 +252,23 @@ def compact_live_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [stored_months(spark, tables_dir, warehouse, spec) for spec in ALL_SPECS])
 
 
+def stream_change_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the opening account dump and then its changes until mid-year to the account topic; the topic read back.
+
+    The stream stops after the snapshot and goes on from its checkpoint once the changes are there.
+    """
+    from tidemark.plans.ledger_jobs import OPENING_DUMP, account_dump, table_diff_events
+
+    work = scratch_dir(spark, "publish")
+    feed, topics = f"{work}/feed", f"{work}/topics"
+    for events in (snapshot_reads(account_dump(spark, tables_dir, OPENING_DUMP), BANK_ACCOUNTS), table_diff_events(spark, tables_dir)):
+        append_changes(events, feed)
+        publish_changes(spark, feed, BANK_ACCOUNTS, topics, f"{work}/checkpoint").awaitTermination()
+    published = spark.read.parquet(f"{topics}/topic={BANK_ACCOUNTS.topic}")
+    carried = [F.get_json_object(F.col(column).cast("string"), path).alias(name) for column, path, name in (("key", "$.id", "id"), ("value", "$.payload.op", "op"))]
+    return published.select(F.lit(BANK_ACCOUNTS.topic).alias("topic"), "partition", "offset", "key", "value", *carried)
+
+
 def stored_months(spark: SparkSession, tables_dir: str, warehouse: str, spec: TableSpec) -> DataFrame:
     """Per month of one table: distinct versions among the messages, rows stored in the warehouse and their money."""
     received = distinct_messages(decoded(spark, tables_dir, spec).select("month", "partition", "offset"), ("partition", "offset"))
