@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.training import balanced_sample, held_out
-from tidemark.llm.words import word_hashes
+from tidemark.llm.words import texts, word_hashes
 
 BUCKETS = 1 << 17
 REPEAT = BUCKETS
 NGRAMS = (3, 4, 5)
 DIMENSIONS = 8
-#: Training documents per label, and characters of each at most (an excerpt that begins at a hashed position).
+#: Training documents per label. All learn from their whole texts; those longer than SHORT_BYTES are counted where they are stored.
 DOCUMENTS_PER_LABEL = 3000
-EXCERPT_CHARS = 20_000
+SHORT_BYTES = 20_000
 BLOCK_BYTES = 1 << 19
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -36,22 +36,37 @@ def word_buckets(data: bytes) -> np.ndarray:
     return np.append((words % np.uint64(BUCKETS)).astype(np.int64), np.full(int((words[1:] == words[:-1]).sum()), REPEAT))
 
 
-def ngram_buckets(data: bytes) -> np.ndarray:
-    """N-grams of bytes that do not reach over a space; a space at either end marks a word's edge."""
-    x = np.frombuffer(b" " + data + b" ", np.uint8)
-    space, found = SPACE[x], []
-    for n in NGRAMS:
-        size = len(x) - n + 1
-        if size <= 0:
-            continue
-        h, across = np.full(size, n, np.uint32), np.zeros(size, bool)
-        for i in range(n):
-            h = h * np.uint32(0x01000193) ^ x[i : i + size]
-            if 0 < i < n - 1:
-                across |= space[i : i + size]
-        h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        found.append((h[~across] >> np.uint32(15)).astype(np.int64))
-    return np.concatenate(found) if found else np.empty(0, np.int64)
+def ngram_buckets(data: bytes) -> Iterator[np.ndarray]:
+    """N-grams of bytes that do not reach over a space; a space at either end marks a word's edge.
+
+    They come in blocks of bounded size: each has those that begin in one stretch of the text, also if they end in the next.
+    """
+    text = np.frombuffer(b" " + data + b" ", np.uint8)
+    for start in range(0, len(text), BLOCK_BYTES):
+        for n in NGRAMS:
+            x = text[start : start + BLOCK_BYTES + n - 1]
+            size = len(x) - n + 1
+            if size <= 0:
+                continue
+            space, h, across = SPACE[x], np.full(size, n, np.uint32), np.zeros(size, bool)
+            for i in range(n):
+                h = h * np.uint32(0x01000193) ^ x[i : i + size]
+                if 0 < i < n - 1:
+                    across |= space[i : i + size]
+            h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            yield (h[~across] >> np.uint32(15)).astype(np.int64)
+
+
+def mean_buckets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a whole text and the weight of each in the mean of its words plus the mean of its n-grams."""
+    weights = np.zeros(BUCKETS + 1)
+    for blocks in ((word_buckets(data),), ngram_buckets(data)):
+        counts = np.zeros(BUCKETS + 1)
+        for buckets in blocks:
+            counts += np.bincount(buckets, minlength=BUCKETS + 1)
+        weights += counts / max(1, counts.sum())
+    found = np.flatnonzero(weights)
+    return found.astype(np.int32), weights[found].astype(np.float32)
 
 
 @dataclass
@@ -63,29 +78,21 @@ class QualityModel:
 
     def score(self, data: bytes) -> float:
         """Probability of good quality; a text without words gets that of the constant part alone."""
-        logit, parts = self.bias, [[0.0, 0], [0.0, 0]]
-        for start in range(0, len(data), BLOCK_BYTES):
-            block = data[start : start + BLOCK_BYTES]
-            for part, buckets in zip(parts, (word_buckets(block), ngram_buckets(block)), strict=True):
-                part[0] += float(self.weights[buckets].sum())
-                part[1] += len(buckets)
-        logit += sum(total / count for total, count in parts if count)
+        logit = self.bias
+        for blocks in ((word_buckets(data),), ngram_buckets(data)):
+            total = count = 0
+            for buckets in blocks:
+                total += float(self.weights[buckets].sum())
+                count += len(buckets)
+            logit += total / max(1, count)
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def train(texts: list[str], labels: list[int], share_good: float, seed: int = 1, epochs: int = 6, rate: float = 4.0) -> QualityModel:
-    """Gradient descent one document at a time. ``share_good`` is that of all labelled rows, for a balanced sample."""
+def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], share_good: float, seed: int = 1, epochs: int = 6, rate: float = 4.0) -> QualityModel:
+    """Gradient descent one document (see ``mean_buckets``) at a time. ``share_good`` is that of all labelled rows, for a balanced sample."""
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.05, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
     output, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
-    rows = []
-    for text in texts:
-        data, ids, weights = text.encode("utf-8", "replace"), [], []
-        for buckets in (word_buckets(data), ngram_buckets(data)):
-            ids.append(buckets)
-            weights.append(np.full(len(buckets), 1 / max(1, len(buckets)), np.float32))
-        found, inverse = np.unique(np.concatenate(ids), return_inverse=True)
-        rows.append((found.astype(np.int32), np.bincount(inverse, np.concatenate(weights)).astype(np.float32)))
     steps, step = epochs * len(rows), 0
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
@@ -113,11 +120,24 @@ def train_on(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     if not counts:
         return None
     chosen = balanced_sample(labels, "quality", DOCUMENTS_PER_LABEL)
-    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1)))
-    excerpt = F.substring(F.coalesce("text", F.lit("")), F.coalesce(start, F.lit(1)).cast("int"), F.lit(EXCERPT_CHARS))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by the sample's size
-    sample = sorted(tuple(r) for r in sample.select("doc_id", "quality", excerpt).collect())
-    return train([x[2] for x in sample], [x[1] for x in sample], counts.get(1, 0) / sum(counts.values())) if sample else None
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sample = sample.mapInArrow(packed, f"doc_id {kind}, quality int, short binary, buckets array<int>, weights array<float>").collect()
+    sample = sorted(sample, key=lambda row: (row["doc_id"], row["quality"], row["short"] or b"", row["buckets"] or []))
+    if not sample:
+        return None
+    rows = [mean_buckets(bytes(row["short"])) if row["buckets"] is None else (np.array(row["buckets"], np.int32), np.array(row["weights"], np.float32)) for row in sample]
+    return train(rows, [row["quality"] for row in sample], counts.get(1, 0) / sum(counts.values()))
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training documents in a form of bounded size that stands for the whole text: itself if short, else its buckets."""
+    for batch in batches:
+        whole = list(texts(batch))
+        means = [mean_buckets(text) if len(text) > SHORT_BYTES else (None, None) for text in whole]
+        columns = [pa.array([text if len(text) <= SHORT_BYTES else None for text in whole], pa.binary())]
+        columns += [pa.array([mean[i] for mean in means], pa.list_(kind)) for i, kind in enumerate((pa.int32(), pa.float32()))]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], *columns], ["doc_id", "quality", "short", "buckets", "weights"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
