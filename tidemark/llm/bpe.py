@@ -63,6 +63,7 @@ class PrefixEncoder:
         self.reach: dict[bytes, int] = {}  # length of the longest token that ends in these three bytes
         for token in self.ids:
             self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
+        self.longest = max(map(len, self.ids))
         self.merge_rank: dict[tuple[bytes, bytes], int] = {}
         self.formed: dict[bytes, int] = {}
         self.parts: dict[bytes, tuple[bytes, bytes]] = {}
@@ -113,10 +114,10 @@ class PrefixEncoder:
                 node = node.get(byte) or node.setdefault(byte, {})
             node[-1] = word
         ids, apart, reach = self.ids, self.apart, self.reach
-        last, todo = [b""], [(b"", trie)]  # last[n]: the last token of the first n bytes on the way to this node
+        last, todo = [b""], [(b"", 0, trie)]  # last[n]: the last token of the first n bytes on the way to this node
         while todo:
-            path, node = todo.pop()
-            if depth := len(path):
+            path, depth, node = todo.pop()
+            if depth:
                 del last[depth:]
                 for size in range(min(depth, reach.get(path[-3:], 2)), 0, -1):
                     token = path[-size:]
@@ -127,9 +128,10 @@ class PrefixEncoder:
                         if apart[pair] if pair in apart else self.stay_apart(*pair):
                             break
                 last.append(token)
+            path = path[-self.longest :]  # no token reaches further back
             for key, child in node.items():
                 if key >= 0:
-                    todo.append((path + BYTES[key], child))
+                    todo.append((path + BYTES[key], depth + 1, child))
                     continue
                 found, n = [], depth
                 while n:
