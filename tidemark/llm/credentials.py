@@ -1,8 +1,9 @@
 """Secrets in texts, source code and configuration.
 
 Three fixed patterns find credentials by their form. Beyond them, a lexer reads assignments (``name = "literal"``,
-``name: literal``, ``"name": "literal"``), follows constants from name to name and through joined literals, and
-scores each literal by how sensitive the names are that it ends up in.
+``name: literal``, ``"name": "literal"``, ``name: type = "literal"``, ``name=${OTHER:-literal}``), follows constants from name to
+name and through joined literals, wherever in the text they are defined, and scores each literal by how sensitive the
+names are that it ends up in.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "named")
 
 LEXEME = re.compile(
-    r"""(?P<text>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')|(?P<name>[A-Za-z_$][\w$]*(?:[.-][A-Za-z_$][\w$]*)*)|(?P<sign>:=|=>|[=:+])|(?P<bare>[^\s"'=:+,;(){}\[\]]+)|(?P<end>[,;\n(){}\[\]])""",
-    re.A,
+    r'''(?P<text>"""(?:[^"\\]|\\.|"(?!""))*"""|"(?:[^"\\\n]|\\.)*"|\'(?:[^\'\\\n]|\\.)*\')'''
+    r"""|(?P<default>\$\{(?P<other>\w+):?[-=](?P<literal>[^}\s]+)\})"""
+    r"""|(?P<name>[A-Za-z_$][\w$]*(?:[.-][A-Za-z_$][\w$]*)*)"""
+    r"""|(?P<sign>:\x20*&?[A-Za-z_][\w.]*(?:[\[<][^\n=]{0,80}[\]>])?\x20*=(?=\x20*["'])|:=|=>|[=:+])"""  # first: a type between the name and its value
+    r"""|(?P<bare>[^\s"'=:+,;(){}\[\]]+)|(?P<end>[,;\n(){}\[\]])""",
+    re.A | re.S,
 )
 #: How sensitive a word in a name is.
 NAME_WEIGHTS = {
@@ -40,43 +45,59 @@ def name_score(name: str) -> float:
     return min(1.0, sum(NAME_WEIGHTS.get(word.lower(), 0.0) for word in set(NAME_WORD.findall(name))))
 
 
-def named_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name directly, through other names or as part of a sum."""
-    spans: dict[str, set[tuple[int, int]]] = {}
-    found: set[tuple[int, int]] = set()
-    target, value, before, follows = None, None, None, False  # follows: the next lexeme belongs to the value
-
-    def settle() -> None:
-        if target is not None and value:
-            spans[target] = value
-            if name_score(target) >= LEAST_SCORE:
-                found.update(value)
-
+def assignments(text: str) -> Iterator[tuple[str, list[tuple[str | None, tuple[int, int] | None]]]]:
+    """Each assigned name with the parts of its value: a name, the span of a literal, or both if it may be either."""
+    target, parts, before, follows = None, [], None, False  # follows: the next lexeme belongs to the value
     for m in LEXEME.finditer(text):
         kind = m.lastgroup
         if kind == "sign" and m[0] == "+":
-            follows = value is not None
+            follows = target is not None
         elif kind == "sign":
-            if before is not None and (target is None or not follows or before != target):
-                settle()
-                target, value, follows = before, set(), True
+            if before is not None:
+                if parts:
+                    yield target, parts
+                target, parts, follows = before, [], True
             before = None
         elif kind == "end":
-            settle()
-            target = value = before = None
-            follows = False
+            if parts:
+                yield target, parts
+            target, parts, before, follows = None, [], None, False
+        elif kind == "default":
+            literal = [(None, m.span("literal"))] if len(m["literal"]) >= LEAST_CHARS else []
+            yield m["other"], literal
+            if follows:
+                parts += literal
+            before, follows = None, False
         else:
-            inner = m[0][1:-1] if kind == "text" else m[0]
-            if target is not None and follows:
-                at = m.start() + (kind == "text")
-                if kind == "name" and inner in spans:
-                    value |= spans[inner]
-                elif kind == "text" and len(inner) >= LEAST_CHARS and " " not in inner or kind != "text" and not value and len(inner) >= LEAST_CHARS and re.search(r"\d", inner):
-                    value.add((at, at + len(inner)))
+            quotes = 0 if kind != "text" else 3 if m[0].startswith('"""') and len(m[0]) > 5 else 1
+            inner = m[0][quotes : len(m[0]) - quotes]
+            if follows:
+                start = m.start() + quotes + len(inner) - len(inner.lstrip("\n"))
+                literal = inner.strip("\n")
+                fits = len(literal) >= LEAST_CHARS and (not re.search(r"\s", literal) if quotes else not parts and re.search(r"\d", literal))
+                part = inner if kind == "name" else None, (start, start + len(literal)) if fits else None
+                parts += [part] if any(part) else []
                 follows = False
             before = inner if kind != "bare" else None
-    settle()
-    return sorted(found)
+    if parts:
+        yield target, parts
+
+
+def named_literals(text: str) -> list[tuple[int, int]]:
+    """Spans of literals that reach a sensitive name directly, through other names or as part of a sum."""
+    values: dict[str, list] = {}
+    for name, parts in assignments(text):
+        values.setdefault(name, []).extend(parts)
+    todo = [name for name in values if name_score(name) >= LEAST_SCORE]
+    reached, found = set(todo), set()
+    while todo:
+        for name, span in values[todo.pop()]:
+            if name not in values:
+                found.add(span)
+            elif name not in reached:
+                reached.add(name)
+                todo.append(name)
+    return sorted(found - {None})
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
