@@ -202,3 +202,17 @@ def test_large_sample_path_matches_top_n(spark):
     finally:
         sampling.TOP_N_LIMIT = saved
     assert small == large and len(small) == 2500
+
+
+def test_account_numbers_of_billions_of_users(spark, monkeypatch):
+    """Made-up positions far beyond those that fit a long when scrambled."""
+    from tidemark.operators import registration
+
+    far = [1, 2, 1_200_000_000, 5_000_000_000, 800_000_000_000]
+    users = spark.createDataFrame([(str(i),) for i in range(5)], "id string")
+    banks = spark.createDataFrame([("00001",)], "mfo string")
+    position = F.element_at(F.array(*[F.lit(n).cast("long") for n in far]), F.col("user_id").cast("int") + 1)
+    monkeypatch.setattr(registration, "dense_index", lambda df, order, name: df.withColumn(name, position))
+    got = {r.user_id: r.account for r in registration.open_accounts(users, banks, F.current_timestamp(), 7).collect()}
+    expected = [100_000_000_000 + ((n - 1) * 7_919_000_003 + 7) % 900_000_000_000 for n in far]
+    assert got == {str(i): f"20208{n}001" for i, n in enumerate(expected)}

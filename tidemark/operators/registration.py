@@ -58,7 +58,8 @@ def open_accounts(users: DataFrame, banks: DataFrame, now: Column, seed: int) ->
     """One ACTIVE UZS account per user: a uniformly drawn bank, a unique account number and a random opening balance."""
     with_bank = assign_uniform(users.select(F.col("id").alias("user_id")), ["user_id"], banks, "mfo", seed)
     numbered = dense_index(with_bank, [F.xxhash64(F.lit(seed), F.col("user_id")), F.col("user_id")], name="_n")
-    n = F.lit(ACCOUNT_NUMBER_LOW) + F.pmod((F.col("_n") - 1) * F.lit(_ACCOUNT_SCRAMBLE) + F.lit(seed), F.lit(ACCOUNT_NUMBER_SPAN))
+    scrambled = (F.col("_n") - 1).cast("decimal(19,0)") * F.lit(_ACCOUNT_SCRAMBLE).cast("decimal(11,0)") + F.lit(seed)  # beyond a long from a billion users on
+    n = F.lit(ACCOUNT_NUMBER_LOW) + F.pmod(scrambled, F.lit(ACCOUNT_NUMBER_SPAN)).cast("long")
     return numbered.select(
         uuid_v4(seed, F.col("user_id")).alias("id"),
         F.col("mfo").alias("bank_id"),

@@ -25,8 +25,8 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     counts and the rows they shift are the same data even if an executor is lost.
     """
     spark = df.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a given number, Spark sizes the partitions by the data.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     from tidemark.session import shared_dir
 

@@ -39,6 +39,8 @@ from tidemark.streaming.replication import (
 )
 
 BATCH_LIMIT = 10_000
+#: Landed files in a micro-batch of a stream that has much to catch up with.
+FILES_PER_BATCH = 16
 
 
 def land_topic_dump(spark: SparkSession, tables_dir: str, work: str, topics: list[str], max_records_per_file: int = BATCH_LIMIT) -> str:
@@ -85,7 +87,7 @@ def start_table_replication(spark: SparkSession, table: str, landing: str, wareh
 
 
 def _ingest(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
-    warehouse, checkpoints = replicate_tables(spark, tables_dir, (spec,), max_files_per_trigger=None)
+    warehouse, checkpoints = replicate_tables(spark, tables_dir, (spec,), max_files_per_trigger=FILES_PER_BATCH)
     return replicated_table(spark, spec, warehouse, checkpoints[spec.name])
 
 
@@ -181,19 +183,19 @@ def stream_overdraft_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.current_alerts(spark.read.schema(aggregates.ALERT_SCHEMA).parquet(f"{work}/alerts"))
 
 
-def backfill_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
-    """Load a whole dump of the three topics into the warehouse in one batch run.
+def backfill_warehouse(spark: SparkSession, tables_dir: str, warehouse: str, specs: tuple[TableSpec, ...] = ALL_SPECS) -> DataFrame:
+    """Load a whole dump of the topics of these tables into the warehouse in one batch run.
 
-    The dump is scanned and parsed once; the narrow parsed rows are persisted and feed the three
+    The dump is scanned and parsed once; the narrow parsed rows are persisted and feed the
     version tables, the delete markers, the rejected messages and the outcome report. What the
     warehouse holds already, from streams or earlier backfills, stays. Returns the report: per
     (topic, outcome), distinct messages and rows including repeats.
     """
     prepare_writes(spark)
     run = f"backfill-{uuid.uuid4().hex[:12]}"
-    p = parse_changes(messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    p = parse_changes(messages(spark, tables_dir, [spec.topic for spec in specs])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for spec in ALL_SPECS:
+        for spec in specs:
             write_versions(decode_rows(p, spec), spec, live_dir(spark, warehouse, spec), run, 0)
             write_batch_rows(deletes(p, spec), deletes_dir(warehouse, spec), run, 0)
             write_batch_rows(rejected(p.where(F.col("topic") == spec.topic)), rejects_dir(warehouse, spec), run, 0)
@@ -246,7 +248,7 @@ def compact_live_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     for half in (dump.where(~late), dump.where(late)):
         land_messages(half, landing, BATCH_LIMIT, append=True)
         landed = [row["topic"] for row in half.select("topic").distinct().collect()]  # one row per captured table
-        catch_up(spark, landing, warehouse, {spec.name: checkpoints[spec.name] for spec in ALL_SPECS if spec.topic in landed}, 8)
+        catch_up(spark, landing, warehouse, {spec.name: checkpoints[spec.name] for spec in ALL_SPECS if spec.topic in landed}, FILES_PER_BATCH)
         for spec in ALL_SPECS:
             compact_live_table(spark, spec, warehouse, checkpoints[spec.name])
     return reduce(DataFrame.unionByName, [stored_months(spark, tables_dir, warehouse, spec) for spec in ALL_SPECS])
@@ -282,6 +284,6 @@ def stored_months(spark: SparkSession, tables_dir: str, warehouse: str, spec: Ta
 def time_range_scan(spark: SparkSession, tables_dir: str, start: str = "2025-03-15T00:00:00Z", end: str = "2025-05-01T00:00:00Z") -> DataFrame:
     """Current transactions with transaction_dt in [start, end), reading only the overlapping months."""
     warehouse = f"{scratch_dir(spark, 'range')}/warehouse"
-    backfill_warehouse(spark, tables_dir, warehouse)
+    backfill_warehouse(spark, tables_dir, warehouse, (TRANSACTIONS,))
     versions = scan_time_range(spark, TRANSACTIONS, table_dir(warehouse, TRANSACTIONS), start, end)
     return latest_view(versions, TRANSACTIONS)
