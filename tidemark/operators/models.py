@@ -227,18 +227,19 @@ def predict_blocking(rows: DataFrame, score_month: int, seed: int = 7) -> DataFr
     return model.transform(score).select("id", "month", vector_to_array(F.col("probability"))[1].alias("p_block"))
 
 
-INACTIVITY_FEATURES = ["never_sent", "log_days_since", "log_sent_30d", "log_sent_90d", "log_sent", "log_days_known"]
+INACTIVITY_FEATURES = ["never_sent", "log_days_since", "log_sent_30d", "log_sent_90d", "log_sent", "log_accounts", "log_days_known"]
 
 
 def customer_months(accounts: DataFrame, transactions: DataFrame, starts: Sequence[dt.date]) -> DataFrame:
     """Per customer registered before the first day (UTC) of a month in ``starts``: what they sent before it, and whether nothing in it.
 
     ``accounts`` has one row per id. Transfers are counted per account and day before the owner is looked up. Columns: user_id,
-    start, known_since, last_sent_dt, sent, sent_30d, sent_90d, inactive.
+    start, known_since, accounts, last_sent_dt, sent, sent_30d, sent_90d, inactive.
     """
     owned = accounts.where("id IS NOT NULL AND user_id IS NOT NULL").select(F.col("id").alias("account_id"), "user_id", "registration_dt")
     start = F.explode(F.array(*[F.lit(day) for day in starts])).alias("start")
-    asked = owned.groupBy("user_id").agg(utc_date(F.min("registration_dt")).alias("known_since")).select("*", start).where("known_since < start")
+    opened = owned.select("user_id", utc_date(F.col("registration_dt")).alias("opened"), start).where("opened < start")
+    asked = opened.groupBy("user_id", "start").agg(F.min("opened").alias("known_since"), F.count(F.lit(1)).alias("accounts"))
     daily = successful(transactions).where("transaction_dt IS NOT NULL").groupBy(F.col("originator").alias("account_id"), utc_date(F.col("transaction_dt")).alias("day"))
     daily = daily.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_dt").alias("last")).join(owned, "account_id").select("user_id", "day", "n", "last", start)
     before = F.col("day") < F.col("start")
@@ -254,7 +255,7 @@ def customer_months(accounts: DataFrame, transactions: DataFrame, starts: Sequen
 def inactivity_features(rows: DataFrame) -> DataFrame:
     log = lambda x: F.log1p(F.greatest(F.coalesce(x, F.lit(0)).cast("double"), F.lit(0.0)))
     since = F.date_diff("start", utc_date(F.col("last_sent_dt")))
-    counts = [log(F.col(name)).alias(f"log_{name}") for name in ("sent_30d", "sent_90d", "sent")]
+    counts = [log(F.col(name)).alias(f"log_{name}") for name in ("sent_30d", "sent_90d", "sent", "accounts")]
     never = F.col("last_sent_dt").isNull().cast("double").alias("never_sent")
     return rows.select("user_id", "start", never, log(since).alias("log_days_since"), *counts, log(F.date_diff("start", "known_since")).alias("log_days_known"), F.col("inactive").cast("double").alias("label"))
 

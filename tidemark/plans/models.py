@@ -79,7 +79,7 @@ def predict_inactive_customers(spark: SparkSession, tables_dir: str, month: dt.d
     customers = models.customer_months(current_table(spark, tables_dir, BANK_ACCOUNTS, ["id"]), current_table(spark, tables_dir, TRANSACTIONS), [month]).checkpoint()
     # A customer whose first messages came late is scored as one who is new and has sent nothing.
     late = customers.join(known.where(F.col("start") == month), "user_id", "left_anti")
-    late = late.select("user_id", "start", F.col("start").alias("known_since"), F.lit(0).alias("sent"), F.lit(0).alias("sent_30d"), F.lit(0).alias("sent_90d"))
+    late = late.select("user_id", "start", F.col("start").alias("known_since"), F.lit(0).alias("accounts"), F.lit(0).alias("sent"), F.lit(0).alias("sent_30d"), F.lit(0).alias("sent_90d"))
     asked = known.where(F.col("start") == month).unionByName(late, allowMissingColumns=True)
     scores = models.predict_inactivity(known.where(F.col("start") < month), asked)
     return customers.join(scores, "user_id").select(F.col("user_id").alias("customer_id"), "last_sent_dt", "sent_90d", "inactive", "probability")
