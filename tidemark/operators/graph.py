@@ -28,13 +28,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices(v)``, ``edges(src, dst)``. In each round a vertex takes the smallest label among its own and its
     neighbours', and then that label's own label of the round before, which shortens long chains. Labels only
     fall, so the rounds end by themselves once nothing changes. A hub vertex with a huge degree is handled by partial
-    aggregation of the per-vertex minimum. Returns (v, component).
+    aggregation of the per-vertex minimum. Labels that fit in BROADCAST_BYTES are sent to the edges, so that a round
+    shuffles only the minima. Returns (v, component).
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _checkpointed(und.where(F.col("src") != F.col("dst")).distinct())
+    both_ways = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    und = _checkpointed(edges.where(F.col("src") != F.col("dst")).select(both_ways.alias("edge")).select("edge.*").distinct())
     labels = _checkpointed(vertices.select("v", F.col("v").alias("label")).distinct())
+    size = labels.agg(F.sum(2 * F.octet_length(F.col("v").cast("string")) + 32)).first()[0] or 0
     while True:
         parents = labels.select(F.col("v").alias("_parent"), F.col("label").alias("_label"))
+        parents = F.broadcast(parents) if size <= BROADCAST_BYTES else parents
         spread = und.join(parents, und["src"] == parents["_parent"]).select(F.col("dst").alias("v"), F.col("_label").alias("label"), F.lit(None).alias("own"))
         lowest = labels.withColumn("own", F.col("label")).unionByName(spread).groupBy("v").agg(F.min("label").alias("label"), F.max("own").alias("own"))
         jumped = lowest.join(parents, lowest["label"] == parents["_parent"], "left")
