@@ -108,12 +108,12 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 
 def links_in_block(members: pa.Table) -> pa.Table:
-    """Links (``a``, ``b``) of members that ask with others; no two of the links join the same groups.
+    """Pairs of groups (``a``, ``b``) that a link between a member that asks and another joins; no two pairs join the same groups.
 
     Members with ``bands`` and ``signature`` are compared only if they share a band and their signatures are alike enough.
     """
     members = members.combine_chunks()
-    ids, links = members["id"], []
+    names, links = members["group"], []
     groups = pc.dictionary_encode(members["group"]).combine_chunks().indices.to_numpy().copy()
     sizes = pc.list_value_length(members["shingles"]).to_numpy()
     starts = np.cumsum(sizes) - sizes
@@ -138,11 +138,11 @@ def links_in_block(members: pa.Table) -> pa.Table:
                 links.append((a, b))
                 groups[groups == groups[b]] = groups[a]
     one, two = (pa.array([link[side] for link in links], pa.int64()) for side in (0, 1))
-    return pa.table({"a": ids.take(one), "b": ids.take(two)})
+    return pa.table({"a": names.take(one), "b": names.take(two)})
 
 
 def links_in_crowds(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact links between members of one ``crowd`` that ask (``asks``) and others in another ``group``.
+    """Pairs of groups joined by exact links between members of one ``crowd`` that ask (``asks``) and others in another ``group``.
 
     ``members`` also has ``id``, ``n_shingles``, ``bands`` and ``signature``. The members that ask and all members are dealt
     to blocks, and each pair of blocks is compared in a task of its own.
@@ -195,9 +195,10 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     placed = placed.select("bucket", "id", F.col("hub").alias("crowd"), "group", (F.col("group") != F.col("hub_group")).alias("asks")).checkpoint()
     unsettled = placed.join(placed.where("asks").select("bucket").distinct(), "bucket", "leftsemi").drop("bucket").distinct()
     unsettled = unsettled.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "bands", "signature"), "id").checkpoint()
-    links = links.unionByName(links_in_crowds(unsettled, shingle_sets(docs, unsettled.select("id"), width)))
+    links = links_in_crowds(unsettled, shingle_sets(docs, unsettled.select("id"), width)).checkpoint()
 
-    components = connected_components(members, links.toDF("src", "dst")).toDF("doc_id", "component_id")
+    joined = connected_components(links.select(F.explode(F.array("a", "b")).alias("v")), links.toDF("src", "dst")).toDF("group", "component_id")
+    components = groups.join(joined, "group", "left").select(F.col("id").alias("doc_id"), F.coalesce("component_id", "group").alias("component_id"))
     grouped = classes.select("set_key", "doc_id").join(components, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))
     result = known.select("doc_id", "n_shingles", "set_key").join(grouped, "set_key", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
