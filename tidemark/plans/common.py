@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.envelope import decode_rows, parse_changes
+from tidemark.operators.envelope import decode_rows, parse_changes, wrap_bare_events
 from tidemark.sources.messages import read_messages
 from tidemark.specs import TableSpec
 
@@ -24,6 +24,11 @@ def parsed(spark: SparkSession, tables_dir: str, topics: list[str] | None = None
     return parse_changes(messages(spark, tables_dir, topics), after_as_text=after_as_text)
 
 
+def parsed_any_envelope(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """As ``parsed``, but events without the payload wrapper count too."""
+    return parse_changes(wrap_bare_events(messages(spark, tables_dir, topics)))
+
+
 def decoded(spark: SparkSession, tables_dir: str, spec: TableSpec, with_broker_time: bool = False) -> DataFrame:
     """Accepted versions of one table, repeats still present (they share partition and offset)."""
     return decode_rows(parsed(spark, tables_dir, [spec.topic]), spec, with_broker_time)

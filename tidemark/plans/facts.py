@@ -1,4 +1,4 @@
-"""The analysts' fact table: transactions with the state of both accounts at their time."""
+"""Transactions with what was known at their time: the state of both accounts, and their earlier transfers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_month
-from tidemark.operators.as_of import carry_forward
+from tidemark.operators.as_of import carry_forward, totals_before
 from tidemark.operators.envelope import decode_rows
 from tidemark.operators.latest import latest_rows
 from tidemark.plans.common import parsed, table_path
@@ -58,3 +58,53 @@ def build_transaction_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "facts")
     facts.withColumn("month", utc_month(F.col("transaction_dt"))).write.partitionBy("month").parquet(folder)
     return spark.read.parquet(folder).select(*facts.columns)
+
+
+def transfer_histories(transactions: DataFrame) -> DataFrame:
+    """Each transaction with totals of what its accounts sent and received at strictly earlier times.
+
+    Every transfer adds to the totals of its accounts at its time and is taken off again when a period ends, so one sum over the
+    earlier changes answers all periods. A payee counts from its first payment until 30 days after its last one.
+    """
+    at, month, day = F.col("transaction_dt"), F.expr("INTERVAL 720 HOUR"), F.expr("INTERVAL 24 HOUR")
+    sent, failed = F.col("status") == "SUCCESSFUL", F.col("status") == "FAILED"
+    asks = F.explode(F.array(F.lit(True), F.lit(False))).alias("asks")
+    pairs = transactions.select(*TRANSACTIONS.column_names, asks).where(F.col("asks") | (sent & at.isNotNull()))
+    pairs = pairs.withColumns({"rank": F.when(F.col("asks"), 0).otherwise(1), "paid_before": F.when(~F.col("asks"), F.lit(1).cast("long")), "last_paid": F.when(~F.col("asks"), at)})
+    pairs = totals_before(pairs, ["originator", "beneficiary"], ["transaction_dt", "rank", "id"], {"paid_before": F.sum, "last_paid": F.max})
+
+    kinds = {"sent_before": "long", "sent_total": "decimal(29,4)", "last_sent_dt": "timestamp", "payees_30d": "long", "failed_30d": "long", "received_24h": "long"}
+    known = F.struct(*TRANSACTIONS.column_names, F.when(F.col("originator").isNotNull() & F.col("beneficiary").isNotNull(), F.col("paid_before")).alias("paid_before"))
+
+    def event(applies, account, when, side=None, **values):
+        changes = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in kinds.items())
+        return F.when(applies, F.struct(F.col(account).alias("account"), when.alias("at"), F.lit(side).cast("string").alias("side"), F.when(F.lit(side is not None), known).alias("transaction"), *changes))
+
+    asked, done = F.col("asks"), ~F.col("asks")
+    events = F.array(
+        *(event(asked, side, at, side) for side in SIDES),
+        event(asked & sent, "originator", at, sent_before=1, sent_total=F.col("amount"), last_sent_dt=at),
+        event(asked & failed, "originator", at, failed_30d=1),
+        event(asked & failed, "originator", at + month, failed_30d=-1),
+        event(asked & sent, "beneficiary", at, received_24h=1),
+        event(asked & sent, "beneficiary", at + day, received_24h=-1),
+        event(done & F.col("beneficiary").isNotNull(), "originator", F.greatest(at, F.col("last_paid") + month), payees_30d=1),
+        event(done & F.col("beneficiary").isNotNull(), "originator", at + month, payees_30d=-1),
+    )
+    events = pairs.select(F.inline(F.filter(events, lambda e: e.isNotNull()))).where("side IS NOT NULL OR (account IS NOT NULL AND at IS NOT NULL)")
+    events = events.withColumn("rank", F.when(F.col("side").isNotNull(), 0).otherwise(1))
+    totals = totals_before(events, ["account"], ["at", "rank"], {name: F.max if kind == "timestamp" else F.sum for name, kind in kinds.items()})
+    asked = totals.where("side IS NOT NULL").withColumns({name: F.when(F.col("account").isNotNull() & F.col("at").isNotNull(), F.col(name)) for name in kinds})
+    of = lambda name: F.max(F.when(F.col("side") == (SIDES[1] if name == "received_24h" else SIDES[0]), F.col(name)))
+    rows = asked.groupBy("transaction").agg(*(of(name).alias(name) for name in kinds))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast(kinds.get(name, "long")).alias(name)
+    return rows.select("transaction.*", *kinds).select(
+        "transaction_dt", "id", "originator", "beneficiary", "amount", "status",
+        count("sent_before"), count("sent_total"), "last_sent_dt", count("paid_before"), count("payees_30d"), count("failed_30d"), count("received_24h"),
+    )
+
+
+def build_transfer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training table for fraud and risk models: every transaction with what was known of payer and payee just before it."""
+    changes = parsed(spark, tables_dir, [TRANSACTIONS.topic])
+    return transfer_histories(latest_rows(decode_rows(changes, TRANSACTIONS), list(TRANSACTIONS.replace_key), TRANSACTIONS.column_names))

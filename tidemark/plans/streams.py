@@ -143,8 +143,17 @@ def stream_catch_up_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_bounded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replicate the account topic in micro-batches of at most 10,000 messages; one report row per batch that read any."""
-    warehouse, _ = replicate_tables(spark, tables_dir, (BANK_ACCOUNTS,), max_files_per_trigger=1)
+    """Replicate the account topic in micro-batches of at most 10,000 messages; one report row per batch that read any.
+
+    A batch starts every 10 seconds, as in a stream that runs on; this one is stopped once it has caught up.
+    """
+    work = scratch_dir(spark, "bounded")
+    landing, warehouse = land_topic_dump(spark, tables_dir, work, [BANK_ACCOUNTS.topic]), f"{work}/warehouse"
+    query = start_table_replication(spark, BANK_ACCOUNTS.name, landing, warehouse, f"{work}/checkpoint", 1, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     r = batch_reports(spark, BANK_ACCOUNTS, warehouse)
     return r.where("messages > 0").select("batch_id", "messages", "rows_written")
 
