@@ -219,7 +219,7 @@ def change_events(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Accepted images and delete markers of one table in one frame, with ``is_delete``.
 
     Images carry the decoded columns; a marker carries only the id (from ``before.id`` or the
-    message key) and its position.
+    message key), its position and its commit time at the source.
     """
     after = F.col("after")
     is_delete = F.col("outcome") == "deleted"
@@ -231,7 +231,7 @@ def change_events(parsed: DataFrame, spec: TableSpec) -> DataFrame:
             value = F.when(is_delete, F.col("delete_id")).otherwise(field)
         cols.append(value.alias(name))
     rows = parsed.where((F.col("topic") == spec.topic) & F.col("outcome").isin("accepted", "deleted"))
-    return rows.select(*cols, "partition", "offset", is_delete.alias("is_delete"))
+    return rows.select(*cols, "partition", "offset", is_delete.alias("is_delete"), "source_ts_ms")
 
 
 def deletes(parsed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -12,7 +12,7 @@ its own batches with ``compacting_sink``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,16 @@ def compact_live_table(spark: SparkSession, spec: TableSpec, warehouse: str, che
     if before is not None:
         stored = stored.where((F.col("run") != before[0]) | (F.col("batch_id") < before[1]))
     newest = latest_rows(stored, [*spec.replace_key, "month"], version_schema(spec).names, order=("offset", "partition", "run", "batch_id"))
+    return replace_live_table(spark, spec, warehouse, {"compacted": newest})
+
+
+def replace_live_table(spark: SparkSession, spec: TableSpec, warehouse: str, parts: Mapping[str, DataFrame]) -> str:
+    """Store ``parts`` in a new folder, each as a run of its name, and make that folder the table."""
     number = last_move(spark, warehouse, spec)[0] + 1
     folder = f"_compacted/{spec.name}/{number}-{uuid.uuid4().hex[:12]}"
     target = f"{warehouse.rstrip('/')}/{folder}"
-    write_versions(newest, spec, target, f"compacted-{number}", 0)
+    for name, rows in parts.items():
+        write_versions(rows, spec, target, f"{name}-{number}", 0)
     # A single task writes a single file, which appears whole: this is the switch.
     spark.createDataFrame([(number, folder)], MOVE_SCHEMA).coalesce(1).write.mode("append").json(moves_dir(warehouse, spec))
     return target
