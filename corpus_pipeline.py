@@ -1,18 +1,21 @@
 """From raw documents to training tokens, in stages.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that it keeps, the last one their tokens. Its
-result is written as Parquet and read again before the next stage, so a failed run loses one stage at most.
+result is written as Parquet and read again before the next stage. A run in a folder that an earlier one was given goes on
+after the last stage that finished there. Null texts, repeated rows and empty tables are treated as each stage's operator says.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, contamination, language, lines, near_duplicates
 from tidemark.session import scratch_dir
+from tidemark.streaming.replication import read_or_none
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: A document whose best language has a lower mean probability than this is in none of the known ones.
@@ -64,10 +67,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    folder, docs = scratch_dir(spark, "corpus"), spark.read.parquet(f"{sf_dir}/documents.parquet")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table.
+
+    ``folder`` must be shared by all executors and serve one input only; without it, every run has a new one.
+    """
+    folder, docs = folder or scratch_dir(spark, "corpus"), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    finished = read_or_none(lambda: spark.read.schema("stage int, path string").json(f"{folder}/finished"))
+    paths = {} if finished is None else dict(finished.collect())
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        if number not in paths:
+            paths[number] = f"{folder}/{number}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(paths[number])
+            spark.createDataFrame([(number, paths[number])], "stage int, path string").coalesce(1).write.mode("append").json(f"{folder}/finished")
+        docs = spark.read.parquet(paths[number])
     return docs

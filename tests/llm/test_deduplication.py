@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from tidemark.llm import jobs
+from tidemark.llm import jobs, repeats
 from tidemark.llm import near_duplicates as nd
 from tidemark.llm.lines import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
@@ -102,6 +102,12 @@ def test_repeated_passages(docs_of):
     assert got == without_repeats(rows)
 
 
+def test_more_parts_for_more_text_change_nothing(docs_of, monkeypatch):
+    rows = [(i, " ".join(str((i % 5 * 31 + j) % 400) for j in range(60 + i))) for i in range(40)]
+    monkeypatch.setattr(repeats, "PART_BYTES", 200)
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in remove_repeats(docs_of(rows)).collect()) == without_repeats(rows)
+
+
 def test_shared_lines(docs_of):
     rows = odd_rows()
     got = sorted((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in drop_repeated_lines(docs_of(rows, 7)).collect())

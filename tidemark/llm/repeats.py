@@ -12,6 +12,7 @@ and a passage found in very many documents counts once a pack.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ WINDOW_WORDS = 13
 #: Any run of 13 words holds a whole block of 7 that begins at a multiple of 7.
 BLOCK_WORDS = 7
 PACK_BYTES = 2 << 20
+#: Text whose hashes one task compares; larger inputs have more tasks.
+PART_BYTES = 64 << 20
 REPLY = "pack long, part int, hits binary"
 
 
@@ -208,8 +211,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = packs(docs).checkpoint()  # all steps must see the same packs
+    size = stored.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, one: total + one))).first()[0] or 0
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PART_BYTES))
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
