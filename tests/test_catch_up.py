@@ -10,6 +10,7 @@ from tidemark.plans import streams
 
 JOBS = [
     "stream_catch_up_once",
+    "stream_daily_transaction_totals",
 ]
 
 
