@@ -11,6 +11,7 @@ from tidemark.plans import streams
 JOBS = [
     "stream_catch_up_once",
     "stream_daily_transaction_totals",
+    "stream_overdraft_alerts",
 ]
 
 
