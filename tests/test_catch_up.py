@@ -12,6 +12,7 @@ JOBS = [
     "stream_catch_up_once",
     "stream_daily_transaction_totals",
     "stream_overdraft_alerts",
+    "stream_replicate_all_tables",
 ]
 
 
