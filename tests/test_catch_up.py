@@ -13,6 +13,7 @@ JOBS = [
     "stream_daily_transaction_totals",
     "stream_overdraft_alerts",
     "stream_replicate_all_tables",
+    "stream_replicate_any_envelope",
 ]
 
 
