@@ -14,6 +14,7 @@ JOBS = [
     "stream_overdraft_alerts",
     "stream_replicate_all_tables",
     "stream_replicate_any_envelope",
+    "compact_partitions",
 ]
 
 
