@@ -144,3 +144,12 @@ def test_messages_without_the_wrapper(spark, sf001, tmp_path):
     users = [row for row in one if row["table_name"] == "users" and row["wrapped"]]
     known = {(row["id"], row["status"]) for row in brute.current(sf001, "users")}
     assert users and {(row["id"], row["status"]) for row in users} <= known
+
+
+def test_fields_named_like_a_schema_are_told_apart(spark):
+    # Both after-images are made up for this test.
+    images = ['{"a: STRING, b":"x"}', '{"a":"x","b":"y"}']
+    rows = [("other", 0, offset, image) for offset, image in enumerate(images)]
+    changes = spark.createDataFrame(rows, "topic string, partition int, offset bigint, after string").selectExpr("*", "timestamp_seconds(0) AS timestamp")
+    found = {(row["field"], row["json_type"], row["messages"]) for row in reconciliation.field_types(changes).collect()}
+    assert found == {("a: STRING, b", "string", 1), ("a", "string", 1), ("b", "string", 1)}
