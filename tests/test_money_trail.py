@@ -1,9 +1,9 @@
-"""Money traced from blocked accounts, against a search over all chains in plain Python."""
+"""Money traced from blocked accounts, against a search over all chains in plain Python, and single steps of the money-flow rank."""
 
 import pytest
 
 from tests import brute
-from tidemark.operators.graph import earliest_arrivals
+from tidemark.operators.graph import earliest_arrivals, rank_step, weighted_pagerank
 from tidemark.plans import network
 
 
@@ -42,3 +42,22 @@ def test_early_detours_and_late_short_ways(spark):
     assert {tuple(r) for r in got.collect()} == {("b", 1, 1), ("c", 2, 2), ("d", 3, 1), ("e", 4, 4)}
     nobody = earliest_arrivals(spark.createDataFrame(transfers, "src string, dst string, at long"), spark.createDataFrame([], "v string"))
     assert nobody.count() == 0
+
+
+def test_rank_step_shuffles_numbers_and_broadcasts_nothing(spark):
+    flows = spark.createDataFrame([(0, 1, 0.25), (0, 2, 0.75), (1, 2, 1.0)], "from long, to long, p double")
+    ranks = spark.createDataFrame([(0, False, 0.5), (1, False, 0.25), (2, True, 0.25)], "n long, dangling boolean, rank double")
+    step = rank_step(flows, ranks, 0.125, 0.5)
+    assert {tuple(row) for row in step.collect()} == {(0, False, 0.125, 0.375), (1, False, 0.1875, 0.0625), (2, True, 0.4375, 0.1875)}
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranks_by_account_name(spark):
+    """Made-up accounts: a pays b and c, b pays c, c pays nobody, and an account outside of the vertices pays c."""
+    edges = spark.createDataFrame([("a", "b", 1.0), ("a", "c", 3.0), ("b", "c", 2.0), ("x", "c", 5.0)], "src string, dst string, w double")
+    got = {row.v: row.rank for row in weighted_pagerank(spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "v string"), edges).collect()}
+    rank = {v: 1 / 3 for v in "abc"}
+    for _ in range(300):
+        base = 0.05 + 0.85 * rank["c"] / 3
+        rank = {"a": base, "b": base + 0.85 * rank["a"] / 4, "c": base + 0.85 * (rank["a"] * 3 / 4 + rank["b"])}
+    assert got == pytest.approx(rank, abs=1e-10)

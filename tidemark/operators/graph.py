@@ -1,8 +1,8 @@
 """Transfer-network analytics as iterative DataFrame jobs.
 
 Each iteration is a join plus a grouped aggregate over the edge list; the vertex table is
-checkpointed to the shared folder (every iteration for components, every few cached steps for
-ranks) so lineage stays short and a lost executor recomputes only the last few steps. Spark's driver only reads one number per iteration to decide when
+checkpointed to the shared folder in every iteration, so lineage stays short and a lost executor
+recomputes only the last step. Spark's driver only reads one number per iteration to decide when
 to stop.
 """
 
@@ -91,36 +91,35 @@ def weighted_pagerank(
     one step is below ``tolerance`` (checked every ``check_every`` steps), and raises an error if that
     takes more than ``max_iterations``. Returns (v, rank) with ranks summing to 1.
     """
-    verts = _checkpointed(vertices.select("v").distinct())
-    n = verts.count()
+    names = _checkpointed(vertices.select("v").distinct().withColumn("n", F.monotonically_increasing_id()))
+    n = names.count()
     if n == 0:
-        return verts.withColumn("rank", F.lit(None).cast("double"))
+        return names.select("v", F.lit(None).cast("double").alias("rank"))
+    # Every step shuffles the edges, so they hold short numbers in place of the vertices' ids.
+    edges = _checkpointed(edges.select("src", "dst", "w"))
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    norm = _checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    dangling_vertices = _checkpointed(verts.join(out.select(F.col("src").alias("v")), "v", "left_anti"))
-    ranks = _checkpointed(verts.withColumn("rank", F.lit(1.0 / n)))
-    dangling = _dangling_mass(ranks, dangling_vertices)
-    held = None
+    number = lambda end, name: names.select(F.col("v").alias(end), F.col("n").alias(name))
+    flows = edges.join(out, "src").join(number("src", "from"), "src").join(number("dst", "to"), "dst")
+    flows = _checkpointed(flows.select("from", "to", (F.col("w") / F.col("_out")).alias("p")))
+    senders = out.select(F.col("src").alias("v"), F.lit(False).alias("dangling"))
+    ranks = _checkpointed(names.join(senders, "v", "left").select("n", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank")))
     for i in range(1, max_iterations + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = norm.join(ranks, norm["src"] == ranks["v"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        step = verts.join(contrib, verts["v"] == contrib["dst"], "left").select(
-            "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        # Each step is materialised once (checkpointed every few steps, cached otherwise), by the
-        # same job that sums its dangling mass for the next step.
-        step = _checkpointed(step) if i % check_every == 0 else step.persist()
-        dangling = _dangling_mass(step, dangling_vertices)
+        dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        step = _checkpointed(rank_step(flows, ranks, (1.0 - damping) / n + damping * dangling / n, damping))
         if i % check_every == 0:
-            delta = step.alias("a").join(ranks.alias("b"), "v").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
-        if held is not None:
-            held.unpersist()
-        held = None if i % check_every == 0 else step
+            delta = step.agg(F.sum("change")).first()[0]
+            if delta < tolerance:
+                return names.join(step, "n").select("v", "rank")
         ranks = step
-        if i % check_every == 0 and (delta or 0.0) < tolerance:
-            return ranks
     raise RuntimeError(f"the ranks still change by {delta:g} after {max_iterations} steps; allow more steps or a larger tolerance")
 
 
-def _dangling_mass(ranks: DataFrame, dangling_vertices: DataFrame) -> float:
-    return ranks.join(dangling_vertices, "v").agg(F.sum("rank")).first()[0] or 0.0
+def rank_step(flows: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    """The next ranks of all vertices and how much each has changed, from ``flows(from, to, p)`` and ``ranks(n, dangling, rank)``.
+
+    Ranks are shuffled, as broadcasts in many steps would add up on the driver.
+    """
+    sent = flows.join(ranks.select(F.col("n").alias("from"), "rank").hint("shuffle_hash"), "from")
+    received = sent.groupBy(F.col("to").alias("n")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+    rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+    return ranks.join(received.hint("shuffle_hash"), "n", "left").select("n", "dangling", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change"))

@@ -32,11 +32,14 @@ def transfer_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def money_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted PageRank of accounts over successful transfers, weighted by total amount per edge."""
-    t = _successful(spark, tables_dir)
+    t = _successful(spark, tables_dir).select("originator", "beneficiary", "amount").persist()
     pairs = t.where(F.col("originator").isNotNull() & F.col("beneficiary").isNotNull() & (F.col("originator") != F.col("beneficiary")))
     edges = pairs.groupBy(F.col("originator").alias("src"), F.col("beneficiary").alias("dst")).agg(F.sum("amount").cast("double").alias("w"))
     edges = edges.where(F.col("w").isNotNull() & (F.col("w") > 0))
-    ranks = weighted_pagerank(_vertices(t), edges)
+    try:
+        ranks = weighted_pagerank(_vertices(t), edges)
+    finally:
+        t.unpersist()
     return ranks.select(F.col("v").alias("account_id"), "rank")
 
 
