@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.json_paths import json_path_string
 from tidemark.functions.timestamps import parse_timestamp_lenient, parse_timestamp_strict, utc_month
 from tidemark.operators.constraints import check_column_formats
-from tidemark.operators.envelope import MESSAGE_SCHEMA, decode_rows, deletes, parse_changes
+from tidemark.operators.envelope import MESSAGE_SCHEMA, decode_rows, deletes, is_wrapped, parse_changes, wrap_bare_events
 from tidemark.operators.latest import latest_rows, latest_rows_after_deletes
 from tidemark.specs import BANK_ACCOUNTS, TRANSACTIONS
 
@@ -192,3 +192,12 @@ def test_instants(spark, text, lenient, strict):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     r = spark.createDataFrame([(text,)], "t string").select(parse_timestamp_lenient(F.col("t")).alias("l"), parse_timestamp_strict(F.col("t")).alias("s")).first()
     assert r.l == lenient and r.s == strict
+
+
+def test_only_bare_events_are_wrapped(spark):
+    """Made-up messages: wrapped, wrapped with the key further on, bare, broken after the key, no object, a tombstone."""
+    values = ['{"payload":{"op":"u"}}', '{"schema":null, "payload":null}', '{"op":"u"}', '{"payload":{', "[1]", None]
+    sent = msgs(spark, [(value, "a") for value in values])
+    assert [r[0] for r in sent.orderBy("offset").select(is_wrapped(F.col("value"))).collect()] == [True, True, False, True, None, None]
+    wrapped = wrap_bare_events(sent).orderBy("offset").select(F.col("value").cast("string")).collect()
+    assert [r[0] for r in wrapped] == [*values[:2], '{"payload":{"op":"u"}}', *values[3:]]
