@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tests.test_envelope_edges import event, msgs
+from tests.test_envelope_edges import account, event, msgs
 from tests.test_replication import brute_rows, spark_rows
 from tidemark.plans import analytics, replication, streams
 from tidemark.session import scratch_dir
 from tidemark.sources.messages import land_messages
 from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS
-from tidemark.streaming.replication import batch_reports, committed_batch, replicate_from_folder, replicated_table
+from tidemark.streaming.replication import batch_reports, committed_batch, replicate_from_folder, replicated_table, table_dir, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -235,3 +235,16 @@ def test_busy_account_sends_few_images_to_its_state(spark):
     assert len(sent) <= 8
     for account in ("busy", "other"):
         assert min(r.offset for r in sent if r.id == account) == rows.where(F.col("id") == account).agg(F.min("offset")).first()[0]
+
+
+def test_small_batch_is_stored_in_one_file_a_month(spark):
+    """Made-up accounts. The session's shuffle partitions decide neither the files of a batch nor the keys sampled for it."""
+    warehouse = f"{scratch_dir(spark, 'test-files')}/warehouse"
+    batch = msgs(spark, [(event(account(f"a{n}")), f"a{n}") for n in range(40)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_batch(batch, 0, BANK_ACCOUNTS, warehouse)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stored = spark.read.parquet(table_dir(warehouse, BANK_ACCOUNTS))
+    assert stored.count() == 40 and len(stored.inputFiles()) == 1
