@@ -9,6 +9,7 @@ from tests import brute
 from tests.test_envelope_edges import account, event, msgs
 from tests.test_replication import brute_rows, spark_rows
 from tidemark.plans import analytics, replication, streams
+from tidemark.plans.warehouse import compact_months
 from tidemark.session import scratch_dir
 from tidemark.sources.messages import land_messages
 from tidemark.specs import ALL_SPECS, BANK_ACCOUNTS
@@ -248,3 +249,20 @@ def test_small_batch_is_stored_in_one_file_a_month(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     stored = spark.read.parquet(table_dir(warehouse, BANK_ACCOUNTS))
     assert stored.count() == 40 and len(stored.inputFiles()) == 1
+
+
+def test_compacted_copy_has_few_files_for_many_batches(spark):
+    """Made-up accounts of one month in four batches whose ids take turns."""
+    warehouse = f"{scratch_dir(spark, 'test-compacted-files')}/warehouse"
+    target = f"{warehouse}/compacted"
+    for batch_id in range(4):
+        ids = [f"a{n:03}" for n in range(batch_id, 160, 4)]
+        write_batch(msgs(spark, [(event(account(id_)), id_) for id_ in ids]), batch_id, BANK_ACCOUNTS, warehouse)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        compact_months(spark, BANK_ACCOUNTS, table_dir(warehouse, BANK_ACCOUNTS), target)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stored = spark.read.parquet(target)
+    # Eight tasks and four folders: each further file is one that a task shares with the next.
+    assert stored.count() == 160 and len(stored.inputFiles()) <= 8 + 4
