@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.test_replication import brute_rows, spark_rows
-from tidemark.plans import streams
+from tidemark.plans import streams, warehouse as storage
 from tidemark.session import scratch_dir
 from tidemark.sources.messages import land_messages
 from tidemark.specs import BANK_ACCOUNTS
@@ -70,3 +70,12 @@ def test_a_failed_compaction_leaves_the_table_in_use(spark, sf001, monkeypatch):
     folder = compaction.compact_live_table(spark, BANK_ACCOUNTS, warehouse)
     assert live_dir(spark, warehouse, BANK_ACCOUNTS) == folder
     assert spark_rows(replicated_table(spark, BANK_ACCOUNTS, warehouse)) == brute_rows(brute.current(sf001, "bank_accounts"), BANK_ACCOUNTS.column_names)
+
+
+def test_partitions_of_a_compacted_table_follow_its_rows(spark, sf001, monkeypatch):
+    """The sample that goes to the driver grows with the partitions, so they must not depend on the session."""
+    warehouse = f"{scratch_dir(spark, 'test-ranges')}/warehouse"
+    streams.backfill_warehouse(spark, sf001, warehouse, (BANK_ACCOUNTS,))
+    monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 50)
+    stored = storage.read_versions(spark, BANK_ACCOUNTS, compaction.compact_live_table(spark, BANK_ACCOUNTS, warehouse))
+    assert len(stored.inputFiles()) > stored.select("month").distinct().count()
