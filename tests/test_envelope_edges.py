@@ -201,3 +201,9 @@ def test_only_bare_events_are_wrapped(spark):
     assert [r[0] for r in sent.orderBy("offset").select(is_wrapped(F.col("value"))).collect()] == [True, True, False, True, None, None]
     wrapped = wrap_bare_events(sent).orderBy("offset").select(F.col("value").cast("string")).collect()
     assert [r[0] for r in wrapped] == [*values[:2], '{"payload":{"op":"u"}}', *values[3:]]
+
+
+def test_long_parsing_code_is_split_for_the_compiler(spark, sf001):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    assert parse_changes(spark.read.parquet(f"{sf001}/cdc_messages.parquet")).count() and int(spark.conf.get(limit)) <= 8000
